@@ -16,17 +16,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pyspark import cloudpickle
+
 from logweave import schemas
 from logweave.functions import protobuf
 
+# The functions below run on executors.  Registering the codec modules for
+# pickling by value ships their code with each task, so executors need no
+# installed copy of this package.
+cloudpickle.register_pickle_by_value(protobuf)
+cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
+
+_decode_one = protobuf.decode
+_encode_one = protobuf.encode
+WIRE_FIELDS = schemas.WIRE_FIELDS
 _STRING_POSITIONS = (0, 1, 2, 3, 4, 7, 8, 9, 10, 11)
-_EXTRA_TYPE = pa.map_(pa.string(), pa.string())
 
 
 def _decode_columns(batch: pa.RecordBatch) -> dict:
-    decoded = [protobuf.decode(v) for v in batch.column("value").to_pylist()]
+    decoded = [_decode_one(v) for v in batch.column("value").to_pylist()]
     columns = {"parse_ok": pa.array([d is not None for d in decoded], pa.bool_())}
-    for i, name in enumerate(schemas.WIRE_FIELDS):
+    for i, name in enumerate(WIRE_FIELDS):
         vals = [d[i] if d is not None else None for d in decoded]
         if i in _STRING_POSITIONS:
             arr = pa.array(vals, pa.string())
@@ -38,15 +48,31 @@ def _decode_columns(batch: pa.RecordBatch) -> dict:
             arr = pa.array(vals, pa.int64())
         else:
             arr = pa.array([list(v.items()) if v is not None else None for v in vals],
-                           _EXTRA_TYPE)
+                           pa.map_(pa.string(), pa.string()))
         columns[name] = arr
     return columns
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give the Python step at least one partition per core.
+
+    Big inputs already arrive in many file splits and pass through untouched;
+    only an input with fewer partitions than the cluster has cores (one small
+    file, one micro-batch) is redistributed, so that the decoder does not run
+    in one or two tasks.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def decode_with(topic: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Decode `value` of (topic, partition, offset, value, *carry) rows; carried columns pass through."""
     keys = ("topic", "partition", "offset")
-    narrow = topic.select(*keys, *dict.fromkeys(("value",) + tuple(carry)))
+    narrow = spread(topic.select(*keys, *dict.fromkeys(("value",) + tuple(carry))))
     out_schema = StructType(list(schemas.struct(schemas.DECODED).fields)
                             + [narrow.schema[c] for c in carry])
 
@@ -86,14 +112,14 @@ def encode_records(events: DataFrame, keep: tuple[str, ...]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cols = [batch.column(name).to_pylist() for name in schemas.WIRE_FIELDS]
+            cols = [batch.column(name).to_pylist() for name in WIRE_FIELDS]
             rows = list(zip(*cols)) if batch.num_rows else []
             out = {c: batch.column(c) for c in keep}
             out["key"] = pa.array([(r[3] or "").encode("utf-8") for r in rows], pa.binary())
-            out["value"] = pa.array([protobuf.encode(r) for r in rows], pa.binary())
+            out["value"] = pa.array([_encode_one(r) for r in rows], pa.binary())
             yield pa.RecordBatch.from_pydict(out)
 
-    narrow = events.select(*keep, *schemas.WIRE_FIELDS)
+    narrow = spread(events.select(*keep, *WIRE_FIELDS))
     return narrow.mapInArrow(run, out_schema)
 
 

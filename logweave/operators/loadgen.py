@@ -108,3 +108,47 @@ def benchmark_report(samples: DataFrame) -> DataFrame:
     return out.select("run_id", F.coalesce("steps", F.array().cast(STEP_TYPE)).alias("steps"),
                       "lag_peak", "lag_final",
                       F.coalesce("drained", F.lit(False)).alias("drained"))
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for the request and run statistics.
+LATENCY_PERCENTILES_SQL = """
+WITH done AS (
+  SELECT generator, coalesce(latency_ms, CAST(completed_ms - sent_ms AS DOUBLE)) AS lat,
+         row_number() OVER (PARTITION BY generator ORDER BY completed_ms DESC, request_id DESC) AS r
+  FROM load_requests WHERE completed_ms IS NOT NULL
+), kept AS (
+  SELECT generator, list_sort(list(lat)) AS v FROM done WHERE r <= 5000 GROUP BY generator
+), gens AS (SELECT DISTINCT generator FROM load_requests)
+SELECT g.generator, coalesce(len(v), 0)::BIGINT AS n,
+       coalesce(round(v[least(len(v) - 1, round_even(0.50 * (len(v) - 1), 0)::BIGINT) + 1], 1), 0.0) AS p50,
+       coalesce(round(v[least(len(v) - 1, round_even(0.95 * (len(v) - 1), 0)::BIGINT) + 1], 1), 0.0) AS p95,
+       coalesce(round(v[least(len(v) - 1, round_even(0.99 * (len(v) - 1), 0)::BIGINT) + 1], 1), 0.0) AS p99
+FROM gens g LEFT JOIN kept k ON g.generator = k.generator
+"""
+
+STATUS_BUCKETS_SQL = """
+SELECT generator,
+       CASE WHEN status_code IS NULL THEN 'error'
+            ELSE CAST(floor(status_code / 100) AS BIGINT)::VARCHAR || 'xx' END AS bucket,
+       count(*)::BIGINT AS requests
+FROM load_requests WHERE completed_ms IS NOT NULL GROUP BY ALL
+"""
+
+LOAD_STEP_SUMMARY_SQL = """
+SELECT run_id, target_rps,
+       round(avg(ingest_rate) FILTER (WHERE ingest_rate <> 0), 1) AS ingest_rate_avg,
+       round(avg(processing_rate) FILTER (WHERE processing_rate <> 0), 1) AS processing_rate_avg,
+       max(consumer_lag) AS consumer_lag_max,
+       round_even(avg(processing_lag_ms) FILTER (WHERE processing_lag_ms <> 0), 0)::BIGINT
+         AS processing_lag_ms_avg
+FROM bench_samples WHERE phase = 'ramp' GROUP BY run_id, target_rps
+"""
+
+BURST_RECOVERY_SQL = """
+SELECT run_id, max(consumer_lag) AS lag_peak,
+       arg_max(consumer_lag, sample_ms) FILTER (WHERE consumer_lag IS NOT NULL) AS lag_final,
+       coalesce(arg_max(consumer_lag, sample_ms) FILTER (WHERE consumer_lag IS NOT NULL)
+                <= arg_min(consumer_lag, sample_ms) FILTER (WHERE consumer_lag IS NOT NULL) + 50,
+                false) AS drained
+FROM bench_samples WHERE phase = 'burst' GROUP BY run_id
+"""

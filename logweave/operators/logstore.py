@@ -185,3 +185,75 @@ def processing_lag(archive: DataFrame) -> DataFrame:
     ms, pts = F.col("n.event_time_ms"), F.col("n.processing_ts_ms")
     lag = F.when((ms != 0) & (pts != 0), pts - ms)
     return top.select(ms.alias("event_time_ms"), lag.alias("processing_lag_ms"))
+
+
+# Reference SQL (DuckDB, tables registered as views by name): the log store view and its queries.
+LOG_STORE_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY processing_ts_ms DESC NULLS LAST,
+           timestamp DESC NULLS LAST, event_time_ms DESC NULLS LAST, service_name DESC NULLS LAST,
+           level DESC NULLS LAST, correlation_id DESC NULLS LAST, message DESC NULLS LAST,
+           status_code DESC NULLS LAST, status_class DESC NULLS LAST, latency_ms DESC NULLS LAST,
+           region DESC NULLS LAST, endpoint DESC NULLS LAST, user_id DESC NULLS LAST,
+           host DESC NULLS LAST, extra_json DESC NULLS LAST, hour DESC NULLS LAST) AS rn
+  FROM (SELECT *, correlation_id || ':' || service_name || ':' || event_time_ms::VARCHAR || ':'
+                  || md5(coalesce(message, '')) AS doc_id FROM archive_logs))
+WHERE rn = 1
+"""
+
+_DOC_SELECT = ("doc_id, event_time_ms, timestamp, service_name, level, correlation_id, message, "
+               "status_code, latency_ms, region, endpoint, user_id, extra_json")
+
+TAIL_LOGS_SQL = f"""
+SELECT row_number() OVER (ORDER BY event_time_ms DESC, doc_id DESC)::INTEGER AS rank, {_DOC_SELECT}
+FROM ({LOG_STORE_SQL}) ORDER BY event_time_ms DESC, doc_id DESC LIMIT 25
+"""
+
+PROCESSING_LAG_SQL = """
+SELECT max_by(event_time_ms, (event_time_ms, doc_id, processing_ts_ms)) AS event_time_ms,
+       max_by(CASE WHEN event_time_ms <> 0 AND processing_ts_ms <> 0
+                   THEN processing_ts_ms - event_time_ms END,
+              (event_time_ms, doc_id, processing_ts_ms)) AS processing_lag_ms
+FROM (SELECT *, correlation_id || ':' || service_name || ':' || event_time_ms::VARCHAR || ':'
+                || md5(coalesce(message, '')) AS doc_id FROM archive_logs)
+"""
+
+ERROR_TRACES_SQL = f"""
+SELECT correlation_id,
+       arg_min(service_name, (event_time_ms, doc_id)) FILTER (WHERE level = 'ERROR') AS first_error_service,
+       min(event_time_ms) FILTER (WHERE level = 'ERROR') AS first_error_ms,
+       count(*) FILTER (WHERE level = 'ERROR')::BIGINT AS error_count,
+       count(*)::BIGINT AS span_count, list_sort(list(DISTINCT service_name)) AS services
+FROM ({LOG_STORE_SQL}) WHERE correlation_id <> '-'
+GROUP BY correlation_id HAVING count(*) FILTER (WHERE level = 'ERROR') > 0
+"""
+
+REQUEST_DURATIONS_SQL = f"""
+SELECT correlation_id, min(event_time_ms) AS first_ms, max(event_time_ms) AS last_ms,
+       max(event_time_ms) - min(event_time_ms) AS duration_ms, count(*)::BIGINT AS span_count,
+       count(DISTINCT service_name)::BIGINT AS services
+FROM ({LOG_STORE_SQL}) WHERE correlation_id <> '-' GROUP BY correlation_id
+"""
+
+SERVICE_CALL_EDGES_SQL = f"""
+SELECT from_service, to_service, count(*)::BIGINT AS handoffs,
+       count(DISTINCT correlation_id)::BIGINT AS requests
+FROM (SELECT correlation_id, service_name AS to_service,
+             lag(service_name) OVER (PARTITION BY correlation_id ORDER BY event_time_ms, doc_id)
+               AS from_service
+      FROM ({LOG_STORE_SQL}) WHERE correlation_id <> '-')
+WHERE from_service IS NOT NULL AND from_service <> to_service
+GROUP BY from_service, to_service
+"""
+
+SLOW_REQUESTS_SQL = f"""
+WITH best AS (
+  SELECT correlation_id, arg_max((latency_ms, status_code, level, event_time_ms), (latency_ms, doc_id)) AS b
+  FROM ({LOG_STORE_SQL})
+  WHERE service_name = 'api-gateway' AND correlation_id <> '-' AND status_code <> 0 AND latency_ms > 0
+  GROUP BY correlation_id
+)
+SELECT row_number() OVER (ORDER BY b[1] DESC, correlation_id DESC)::INTEGER AS rank, correlation_id,
+       b[1] AS latency_ms, b[2] AS status_code, b[3] AS level, b[4] AS event_time_ms
+FROM best ORDER BY b[1] DESC, correlation_id DESC LIMIT 100
+"""

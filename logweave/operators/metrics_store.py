@@ -79,3 +79,38 @@ def latest_service_metrics(metrics: DataFrame) -> DataFrame:
     return newest.select("service_name", F.col("n.window_start").alias("window_start"),
                          F.round("n.error_rate", 4).alias("error_rate"),
                          F.round("n.avg_latency_ms", 1).alias("avg_latency_ms"))
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for the metrics table and panels.
+UPSERT_METRICS_SQL = """
+SELECT window_start, window_end, service_name, window_type, count, error_count, warn_count,
+       error_rate, avg_latency_ms, max_latency_ms
+FROM (SELECT *, row_number() OVER (PARTITION BY service_name, window_type, window_start
+                                   ORDER BY emitted_at DESC) AS rn
+      FROM metric_emissions) WHERE rn = 1
+"""
+
+READ_METRICS_SQL = "SELECT * FROM metric_emissions"
+
+LATEST_SERVICE_METRICS_SQL = f"""
+SELECT service_name, window_start, round(error_rate, 4) AS error_rate,
+       round(avg_latency_ms, 1) AS avg_latency_ms
+FROM (SELECT *, row_number() OVER (PARTITION BY service_name ORDER BY window_start DESC) AS r
+      FROM ({UPSERT_METRICS_SQL}) WHERE window_type = 'sliding_1m_10s') WHERE r = 1
+"""
+
+
+def _series_sql(window_type: str, value: str) -> str:
+    return (f"SELECT window_start AS time, service_name AS metric, CAST({value} AS DOUBLE) AS value "
+            f"FROM ({UPSERT_METRICS_SQL}) WHERE window_type = '{window_type}' ORDER BY time")
+
+
+ERROR_RATE_SERIES_SQL = _series_sql("tumbling_1m", "error_rate * 100")
+LATENCY_SERIES_SQL = _series_sql("tumbling_1m", "avg_latency_ms")
+REQUEST_COUNT_SERIES_SQL = _series_sql("tumbling_1m", "count")
+MOVING_ERROR_RATE_SERIES_SQL = _series_sql("sliding_1m_10s", "error_rate * 100")
+DASHBOARD_PANELS_SQL = " UNION ALL ".join(
+    f"SELECT '{panel}' AS panel, time, metric, value FROM ({sql})"
+    for panel, sql in (("error_rate", ERROR_RATE_SERIES_SQL), ("latency", LATENCY_SERIES_SQL),
+                       ("request_count", REQUEST_COUNT_SERIES_SQL),
+                       ("moving_error_rate", MOVING_ERROR_RATE_SERIES_SQL)))

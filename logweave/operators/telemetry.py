@@ -92,3 +92,37 @@ def health_snapshot(end_offsets: DataFrame, commits: DataFrame, counters: DataFr
            .join(F.broadcast(one_row), "_k", "left"))
     return out.select("topic", "consumer_lag", "total_messages", "ingest_rate", "processing_rate",
                       "records_processed", "per_service", "processing_lag_ms")
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for lag and rates.
+CONSUMER_LAG_SQL = """
+SELECT e.sample_ms, e.topic,
+       sum(greatest(0, e.end_offset - CASE WHEN c.committed >= 0 THEN c.committed ELSE 0 END))::BIGINT
+         AS consumer_lag,
+       sum(e.end_offset)::BIGINT AS total_messages
+FROM end_offsets e LEFT JOIN group_commits c
+  ON e.sample_ms = c.sample_ms AND e.topic = c.topic AND e.partition = c.partition
+GROUP BY e.sample_ms, e.topic
+"""
+
+INGEST_RATE_SQL = f"""
+SELECT sample_ms, topic,
+       CASE WHEN dsec IS NULL OR dsec <= 0 THEN NULL
+            ELSE round(greatest(0.0, dtotal / dsec), 1) END AS ingest_rate
+FROM (SELECT sample_ms, topic,
+             total_messages - lag(total_messages) OVER w AS dtotal,
+             (sample_ms - lag(sample_ms) OVER w) / 1000.0 AS dsec
+      FROM ({CONSUMER_LAG_SQL}) WINDOW w AS (PARTITION BY topic ORDER BY sample_ms))
+"""
+
+PROCESSING_RATE_SQL = """
+SELECT job, sample_ms, records_processed,
+       CASE WHEN dsec IS NULL OR dsec <= 0 THEN NULL
+            ELSE round(greatest(0.0, dtotal / dsec), 1) END AS processing_rate
+FROM (SELECT job, sample_ms, records_processed,
+             records_processed - lag(records_processed) OVER w AS dtotal,
+             (sample_ms - lag(sample_ms) OVER w) / 1000.0 AS dsec
+      FROM (SELECT job, sample_ms, sum(records_read)::BIGINT AS records_processed
+            FROM stage_counters GROUP BY job, sample_ms)
+      WINDOW w AS (PARTITION BY job ORDER BY sample_ms))
+"""
