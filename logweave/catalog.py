@@ -157,6 +157,14 @@ def count_logs(spark, d):
     return logstore.count_logs(_sampled(spark, d))
 
 
+def upsert_log_store(spark, d):
+    """The log store after indexing every sampled log, written by event day and read back."""
+    docs = logstore.upsert_log_store(logstore.to_search_docs(_sampled(spark, d), spark))
+    folder = run_folder(spark, "log-store")
+    docs.write.mode("overwrite").partitionBy("day").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def to_archive_rows(spark, d):
     return archive_reports.to_archive_rows(_sampled(spark, d), spark)
 
@@ -241,7 +249,7 @@ def trace_archive(spark, d):
 
 
 def tail_logs(spark, d):
-    return logstore.tail_logs(_store(spark, d), 25)
+    return logstore.tail_logs(_store(spark, d))
 
 
 def trace_summary(spark, d):

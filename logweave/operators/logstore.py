@@ -206,7 +206,7 @@ _DOC_SELECT = ("doc_id, event_time_ms, timestamp, service_name, level, correlati
 
 TAIL_LOGS_SQL = f"""
 SELECT row_number() OVER (ORDER BY event_time_ms DESC, doc_id DESC)::INTEGER AS rank, {_DOC_SELECT}
-FROM ({LOG_STORE_SQL}) ORDER BY event_time_ms DESC, doc_id DESC LIMIT 25
+FROM ({LOG_STORE_SQL}) ORDER BY event_time_ms DESC, doc_id DESC LIMIT 30
 """
 
 PROCESSING_LAG_SQL = """
@@ -257,3 +257,18 @@ SELECT row_number() OVER (ORDER BY b[1] DESC, correlation_id DESC)::INTEGER AS r
        b[1] AS latency_ms, b[2] AS status_code, b[3] AS level, b[4] AS event_time_ms
 FROM best ORDER BY b[1] DESC, correlation_id DESC LIMIT 100
 """
+
+
+def to_search_docs(sampled: DataFrame, spark: SparkSession) -> DataFrame:
+    """Search documents of sampled logs: id, UTC event day (index name) and the document fields."""
+    return sampled.select(
+        "doc_id", C.day_name("event_time_ms", spark).alias("day"), "timestamp", "event_time_ms",
+        "service_name", "level", "correlation_id", "message", "status_code", "status_class",
+        "latency_ms", "region", "endpoint", "user_id", "host", "processing_ts_ms",
+        F.when(F.size("extra") > 0, F.col("extra")).alias("extra"))
+
+
+def upsert_log_store(docs: DataFrame) -> DataFrame:
+    """One document per id; among repeats the newest processing time wins (a later write overwrites)."""
+    newest = Window.partitionBy("doc_id").orderBy(F.col("processing_ts_ms").desc())
+    return docs.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn")
