@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from logweave.operators import (alerts, archive_reports, codec, ingest, lateness, loadgen, logs,
                                 logstore, metrics, metrics_store, telemetry, topic_health, traces)
 from logweave.plans import jobs
-from logweave.session import run_folder
+from logweave.session import materialize, run_folder
 from logweave.sources.tables import read_archive as _read_archive
 from logweave.sources.tables import read_metrics as _read_metrics
 from logweave.sources.tables import read_table, table_path
@@ -40,7 +40,9 @@ def _sampled(spark, d, carry=()):
 
 
 def _judged(spark, d):
-    return lateness.with_max_seen_before(_sampled(spark, d, carry=("arrival_ts", "raw")))
+    # The watermark reads the sampled rows twice (bucket maxima, then rows), so
+    # they are checkpointed once rather than decoded twice.
+    return lateness.with_max_seen_before(materialize(_sampled(spark, d, carry=("arrival_ts", "raw"))))
 
 
 def _archive(spark, d):
@@ -144,7 +146,7 @@ def sliding_metrics_with_lateness(spark, d):
 
 
 def all_dead_letters(spark, d):
-    validated = _validated(spark, d)
+    validated = materialize(_validated(spark, d))
     rejected = logs.dead_letters(validated)
     late = lateness.late_events(lateness.with_max_seen_before(
         logs.sample_debug(logs.enrich_logs(logs.to_log_rows(validated, carry=("arrival_ts", "raw")),

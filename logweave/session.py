@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,9 +56,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return root.rstrip("/") + f"/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(uri: str) -> str:
-    """Path part of a file: URI (for local-mode helpers only)."""
-    return uri[len("file:"):] if uri.startswith("file:") else uri
+def materialize(df):
+    """Cut the lineage of a DataFrame that later steps read more than once.
 
-
-__all__ = ["local_session", "checkpoint_root", "run_folder", "RECOMMENDED_CONF", "local_path", "os"]
+    A reliable checkpoint in the shared checkpoint folder: costly upstream work
+    (the Python decoder) then runs once, and a lost executor re-reads the
+    checkpoint instead of recomputing from the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
