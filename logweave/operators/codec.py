@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 
 from logweave import schemas
 from logweave.functions import protobuf
+from logweave.sources.tables import spread
 
 # The functions below run on executors.  Registering the codec modules for
 # pickling by value ships their code with each task, so executors need no
@@ -53,22 +54,6 @@ def _decode_columns(batch: pa.RecordBatch) -> dict:
     return columns
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give the Python step at least one partition per core.
-
-    Big inputs already arrive in many file splits and pass through untouched;
-    only an input with fewer partitions than the cluster has cores (one small
-    file, one micro-batch) is redistributed, so that the decoder does not run
-    in one or two tasks.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def decode_with(topic: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Decode `value` of (topic, partition, offset, value, *carry) rows; carried columns pass through."""
     keys = ("topic", "partition", "offset")

@@ -20,6 +20,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a costly per-row step at least one partition per core.
+
+    Big inputs already arrive in many file splits and pass through untouched;
+    only an input with fewer partitions than the cluster has cores (one small
+    file, one micro-batch) is redistributed, so that parsing or decoding does
+    not run in one or two tasks.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_archive(spark: SparkSession, tables_dir: str, first_hour: str | None = None,
                  last_hour: str | None = None) -> DataFrame:
     """Scan the hourly archive as one table, optionally pruned to [first_hour, last_hour].
