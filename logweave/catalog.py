@@ -344,7 +344,7 @@ def split_correlation_ids(spark, d):
 
 
 def verify_topic(spark, d):
-    return topic_health.verify_topic(codec.decode_log_events(_topic(spark, d)))
+    return topic_health.verify_topic(materialize(codec.decode_log_events(_topic(spark, d))))
 
 
 def duplicate_deliveries(spark, d):

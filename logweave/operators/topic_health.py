@@ -37,30 +37,26 @@ def split_correlation_ids(decoded: DataFrame) -> DataFrame:
 def verify_topic(decoded: DataFrame) -> DataFrame:
     """Per topic: records, decoded and undecodable counts, partitions, services and split ids.
 
-    One pass over the decoded topic: a first aggregation per (topic,
-    correlation id) keeps counts and the small sets of partitions and services
-    seen; a second per topic merges them.  Both sets are bounded (by the
-    topic's partitions and by the service names), so no group grows with data.
+    Distinct partitions, services and split ids are counted with two-level
+    aggregations (distinct pairs first, then a count per topic), so no group
+    collects more than a bounded set.  The input is read four times; pass a
+    checkpointed decode when decoding is costly.
     """
-    ok = F.col("parse_ok")
-    per_id = decoded.groupBy("topic", "correlation_id").agg(
-        F.count(F.lit(1)).alias("_messages"),
-        F.count_if(ok).alias("_decoded"),
-        F.collect_set("partition").alias("_partitions"),
-        F.collect_set(F.when(ok, F.col("partition"))).alias("_ok_partitions"),
-        F.collect_set(F.when(ok, F.col("service_name"))).alias("_services"))
-    per_topic = per_id.groupBy("topic").agg(
-        F.sum("_messages").cast("bigint").alias("messages"),
-        F.sum("_decoded").cast("bigint").alias("decoded"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_partitions")))).cast("bigint")
-        .alias("partitions"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_services")))).cast("bigint")
-        .alias("services"),
-        F.count_if(F.col("correlation_id").isNotNull() & (F.size("_ok_partitions") > 1))
-        .alias("split_ids"))
-    return per_topic.select("topic", "messages", "decoded",
-                            (F.col("messages") - F.col("decoded")).alias("undecodable"),
-                            "partitions", "services", "split_ids")
+    counts = decoded.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if("parse_ok").alias("decoded"))
+    partitions = (decoded.select("topic", "partition").distinct()
+                  .groupBy("topic").agg(F.count(F.lit(1)).alias("partitions")))
+    services = (decoded.filter(F.col("parse_ok")).select("topic", "service_name").distinct()
+                .groupBy("topic").agg(F.count(F.lit(1)).alias("services")))
+    split = (split_correlation_ids(decoded).groupBy("topic")
+             .agg(F.count(F.lit(1)).alias("split_ids")))
+    out = (counts.join(partitions, "topic", "left").join(services, "topic", "left")
+           .join(split, "topic", "left"))
+    return out.select("topic", "messages", "decoded",
+                      (F.col("messages") - F.col("decoded")).alias("undecodable"),
+                      F.coalesce("partitions", F.lit(0)).cast("bigint").alias("partitions"),
+                      F.coalesce("services", F.lit(0)).cast("bigint").alias("services"),
+                      F.coalesce("split_ids", F.lit(0)).cast("bigint").alias("split_ids"))
 
 
 def duplicate_deliveries(topic: DataFrame) -> DataFrame:

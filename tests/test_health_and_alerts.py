@@ -108,3 +108,15 @@ def test_split_ids(spark):
         "topic string, partition int, correlation_id string, parse_ok boolean")
     rows = topic_health.split_correlation_ids(decoded).collect()
     assert [(r.correlation_id, r.partitions) for r in rows] == [("a", [0, 1])]
+
+
+def test_verify_topic_counts(spark):
+    decoded = spark.createDataFrame(
+        [("t", 0, "a", "auth", True), ("t", 1, "a", "auth", True), ("t", 2, "b", "", True),
+         ("t", 2, None, None, False), ("u", 0, "c", "trip", True)],
+        "topic string, partition int, correlation_id string, service_name string, parse_ok boolean")
+    rows = {r.topic: r for r in topic_health.verify_topic(decoded).collect()}
+    t = rows["t"]
+    assert (t.messages, t.decoded, t.undecodable, t.partitions, t.services, t.split_ids) == \
+        (4, 3, 1, 3, 2, 1)
+    assert rows["u"].split_ids == 0
