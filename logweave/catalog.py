@@ -427,7 +427,7 @@ def add_collector_metadata(spark, d):
 
 
 def mask_user_id(spark, d):
-    return ingest.mask_user_id(ingest.read_ndjson_logs(_lines(spark, d)))
+    return ingest.mask_user_id(_lines(spark, d))
 
 
 def collect_log_files(spark, d):
