@@ -13,19 +13,35 @@ TRAILING_WINDOW_S = 2.0
 DRAIN_SLACK = 50  # a burst has drained when the final lag is within this of the first
 
 
-def latency_percentiles(requests: DataFrame, recent: int = RECENT_DEFAULT) -> DataFrame:
-    """p50, p95 and p99 of each generator's `recent` newest completed latencies (rank rule, no interpolation).
-
-    The newest-first cut is a per-generator row_number filter that Spark
-    applies as a partial group limit before the shuffle, so each generator
-    ships at most `recent` rows.
+def newest_per_group(rows: DataFrame, group: str, time_ms: str, tie: str, k: int,
+                     slice_ms: int = 1000) -> DataFrame:
+    """The k rows with the greatest (time_ms, tie) of each group, exactly.
+
+    Rows are first counted per group and time slice (a mergeable aggregate);
+    a running count over each group's slices, newest first, finds the oldest
+    slice still needed.  Only rows from that slice on (k plus at most one
+    slice) reach the exact ranking, so a group with billions of rows never
+    sorts them all in one task.
     """
+    sliced = rows.withColumn("_slice", C.floor_ms(time_ms, slice_ms))
+    counts = sliced.groupBy(group, "_slice").agg(F.count(F.lit(1)).alias("_c"))
+    newest_first = (Window.partitionBy(group).orderBy(F.col("_slice").desc())
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    needed = (counts.withColumn("_before", F.sum("_c").over(newest_first) - F.col("_c"))
+              .filter(F.col("_before") < k)
+              .groupBy(group).agg(F.min("_slice").alias("_cut")))
+    candidates = sliced.join(needed, group).filter(F.col("_slice") >= F.col("_cut"))
+    order = Window.partitionBy(group).orderBy(F.col(time_ms).desc(), F.col(tie).desc())
+    return (candidates.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= k)
+            .drop("_slice", "_cut", "_r"))
+
+
+def latency_percentiles(requests: DataFrame, recent: int = RECENT_DEFAULT) -> DataFrame:
+    """p50, p95 and p99 of each generator's `recent` newest completed latencies (rank rule, no interpolation)."""
     done = requests.filter(F.col("completed_ms").isNotNull()).withColumn(
         "lat", F.coalesce(F.col("latency_ms"),
                           (F.col("completed_ms") - F.col("sent_ms")).cast("double")))
-    newest = Window.partitionBy("generator").orderBy(F.col("completed_ms").desc(),
-                                                     F.col("request_id").desc())
-    kept = done.withColumn("_r", F.row_number().over(newest)).filter(F.col("_r") <= recent)
+    kept = newest_per_group(done, "generator", "completed_ms", "request_id", recent)
     by_lat = Window.partitionBy("generator").orderBy("lat")
     ranked = (kept.withColumn("_i", F.row_number().over(by_lat) - 1)
               .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("generator"))))

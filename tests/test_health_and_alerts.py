@@ -120,3 +120,17 @@ def test_verify_topic_counts(spark):
     assert (t.messages, t.decoded, t.undecodable, t.partitions, t.services, t.split_ids) == \
         (4, 3, 1, 3, 2, 1)
     assert rows["u"].split_ids == 0
+
+
+def test_newest_per_group_is_exact(spark):
+    import random
+    rng = random.Random(7)
+    rows = [(i, "g" if i % 3 else "h", rng.randrange(0, 50_000)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "request_id bigint, generator string, completed_ms bigint")
+    got = {(r.generator, r.request_id) for r in
+           loadgen.newest_per_group(df, "generator", "completed_ms", "request_id", 250).collect()}
+    want = set()
+    for g in ("g", "h"):
+        mine = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2], r[0]), reverse=True)
+        want |= {(g, r[0]) for r in mine[:250]}
+    assert got == want
