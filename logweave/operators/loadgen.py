@@ -168,3 +168,17 @@ SELECT run_id, max(consumer_lag) AS lag_peak,
                 false) AS drained
 FROM bench_samples WHERE phase = 'burst' GROUP BY run_id
 """
+
+BENCHMARK_REPORT_SQL = f"""
+WITH steps AS (
+  SELECT run_id, list_sort(list({{'target_rps': target_rps, 'ingest_rate_avg': ingest_rate_avg,
+                                  'processing_rate_avg': processing_rate_avg,
+                                  'consumer_lag_max': consumer_lag_max,
+                                  'processing_lag_ms_avg': processing_lag_ms_avg}})) AS steps
+  FROM ({LOAD_STEP_SUMMARY_SQL}) GROUP BY run_id
+), burst AS ({BURST_RECOVERY_SQL})
+SELECT r.run_id, coalesce(s.steps, []) AS steps, b.lag_peak, b.lag_final,
+       coalesce(b.drained, false) AS drained
+FROM (SELECT DISTINCT run_id FROM bench_samples) r
+LEFT JOIN steps s ON r.run_id = s.run_id LEFT JOIN burst b ON r.run_id = b.run_id
+"""

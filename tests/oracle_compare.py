@@ -41,10 +41,13 @@ def _norm(v):
             return ts.isoformat()
         except (TypeError, ValueError):
             return str(v)
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
         return tuple(_norm(x) for x in list(v))
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        # Structs keep their field order; both engines list fields as declared.
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
     if hasattr(v, "item"):
