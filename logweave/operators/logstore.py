@@ -272,3 +272,43 @@ def upsert_log_store(docs: DataFrame) -> DataFrame:
     """One document per id; among repeats the newest processing time wins (a later write overwrites)."""
     newest = Window.partitionBy("doc_id").orderBy(F.col("processing_ts_ms").desc())
     return docs.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn")
+
+TRACE_SUMMARY_SQL = f"""
+SELECT correlation_id, count(*)::BIGINT AS span_count,
+       list_sort(list(DISTINCT service_name)) AS services,
+       list({{'event_time_ms': event_time_ms, 'service_name': service_name, 'level': level,
+              'message': message, 'doc_id': doc_id}} ORDER BY event_time_ms, doc_id) AS events
+FROM (SELECT *, row_number() OVER (PARTITION BY correlation_id ORDER BY event_time_ms, doc_id) AS rk
+      FROM ({LOG_STORE_SQL}))
+WHERE rk <= 200 GROUP BY correlation_id
+"""
+
+# The request with the most archived lines (other than '-'), ties to the smallest id.
+_BUSIEST_REQUEST_SQL = """
+SELECT correlation_id FROM archive_logs WHERE correlation_id <> '-'
+GROUP BY correlation_id ORDER BY count(*) DESC, correlation_id LIMIT 1
+"""
+
+TRACE_REQUEST_SQL = f"""
+SELECT row_number() OVER (ORDER BY event_time_ms, doc_id)::INTEGER AS rank, {_DOC_SELECT}
+FROM ({LOG_STORE_SQL}) WHERE correlation_id = ({_BUSIEST_REQUEST_SQL})
+ORDER BY event_time_ms, doc_id LIMIT 200
+"""
+
+TRACE_ARCHIVE_SQL = f"""
+SELECT event_time_ms, timestamp, service_name, level, message FROM archive_logs
+WHERE correlation_id = ({_BUSIEST_REQUEST_SQL}) ORDER BY event_time_ms
+"""
+
+# Payments errors with a 5xx status, as the registry runs the keyword filter.
+FILTER_LOGS_SQL = f"""
+SELECT {_DOC_SELECT} FROM ({LOG_STORE_SQL})
+WHERE service_name IN ('payments') AND level IN ('ERROR') AND status_code BETWEEN 500 AND 599
+"""
+
+# Messages with the word "timeout" or "declined", as the registry runs the word search.
+SEARCH_MESSAGES_SQL = f"""
+SELECT doc_id, message FROM ({LOG_STORE_SQL})
+WHERE list_has_any(regexp_extract_all(lower(coalesce(message, '')), '[\\p{{L}}\\p{{N}}]+'),
+                   ['timeout', 'declined'])
+"""
