@@ -134,3 +134,41 @@ def test_newest_per_group_is_exact(spark):
         mine = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2], r[0]), reverse=True)
         want |= {(g, r[0]) for r in mine[:250]}
     assert got == want
+
+
+def test_trailing_throughput(spark):
+    req = spark.createDataFrame(
+        [(1, "g", 0, 1000, 200, 1.0), (2, "g", 500, 2500, 200, 1.0), (3, "g", 900, 3100, 200, 1.0),
+         (4, "g", 2900, None, None, None), (5, "quiet", 5000, 6000, 200, 1.0)],
+        "request_id bigint, generator string, sent_ms bigint, completed_ms bigint, "
+        "status_code int, latency_ms double")
+    out = {r.generator: r for r in loadgen.trailing_throughput(req, as_of=3000).collect()}
+    g = out["g"]
+    assert (g.achieved_rps, g.sent, g.completed, g.in_flight) == (1.0, 4, 2, 2)
+    q = out["quiet"]
+    assert (q.achieved_rps, q.sent, q.completed, q.in_flight) == (0.0, 0, 0, 0)
+
+
+def test_health_snapshot_tolerates_missing_samples(spark):
+    ends = spark.createDataFrame(
+        [(1000, "logs.cell7", 0, 100), (3000, "logs.cell7", 0, 300), (1000, "logs.cell8", 0, 5)],
+        "sample_ms bigint, topic string, partition int, end_offset bigint")
+    commits = spark.createDataFrame([(3000, "logs.cell7", 0, 250)],
+                                    "sample_ms bigint, topic string, partition int, committed bigint")
+    counters = spark.createDataFrame([(1000, "log-job-7", "src", 10), (3000, "log-job-7", "src", 50)],
+                                     "sample_ms bigint, job string, stage string, records_read bigint")
+    latest = spark.createDataFrame([("trip", 0.0, 1.5), ("auth", 0.1, 2.0)],
+                                   "service_name string, error_rate double, avg_latency_ms double")
+    lag = spark.createDataFrame([(5, 40)], "event_time_ms bigint, processing_lag_ms bigint")
+    out = {r.topic: r for r in telemetry.health_snapshot(ends, commits, counters, latest, lag,
+                                                         as_of=3000).collect()}
+    cell7 = out["logs.cell7"]
+    assert (cell7.consumer_lag, cell7.total_messages, cell7.ingest_rate) == (50, 300, 100.0)
+    assert (cell7.processing_rate, cell7.records_processed) == (20.0, 50)
+    assert [s.service_name for s in cell7.per_service] == ["auth", "trip"]
+    assert cell7.processing_lag_ms == 40
+    cell8 = out["logs.cell8"]
+    assert cell8.processing_rate is None and cell8.records_processed is None
+    early = {r.topic: r for r in telemetry.health_snapshot(ends, commits, counters, latest, lag,
+                                                           as_of=0).collect()}
+    assert early["logs.cell7"].consumer_lag is None and early["logs.cell7"].ingest_rate is None
