@@ -163,7 +163,7 @@ def upsert_log_store(spark, d):
     """The log store after indexing every sampled log, written by event day and read back."""
     docs = logstore.upsert_log_store(logstore.to_search_docs(_sampled(spark, d), spark))
     folder = run_folder(spark, "log-store")
-    docs.write.mode("overwrite").partitionBy("day").parquet(folder)
+    docs.write.partitionBy("day").parquet(folder)
     return spark.read.parquet(folder)
 
 

@@ -38,9 +38,11 @@ def assign_offsets(keyed: DataFrame, order: list, received: str = "received_ts",
 def write_topic(records: DataFrame, path: str) -> None:
     """Write a topic-shaped table: one folder per partition, files in offset order.
 
+    The target must not exist yet; an existing table is never replaced.
+
     Range partitioning on (partition, offset) balances the write tasks even
     when one topic partition is much larger than the others.
     """
     (records.repartitionByRange("partition", "offset")
      .sortWithinPartitions("partition", "offset")
-     .write.mode("overwrite").partitionBy("partition").parquet(path))
+     .write.partitionBy("partition").parquet(path))

@@ -21,7 +21,7 @@ from logweave.streaming.log_job import topic_stream
 
 
 def read_log_topic(spark: SparkSession, topic_path: str, out: str,
-                   files_per_batch: int | None = None) -> DataFrame:
+                   files_per_batch: int | None = 1000) -> DataFrame:
     """Copy the topic from its earliest offsets into a batch-keyed table; return the copy."""
     stream = topic_stream(spark, topic_path, files_per_batch)
     query = (stream.writeStream
@@ -35,7 +35,7 @@ def read_log_topic(spark: SparkSession, topic_path: str, out: str,
 
 def stream_metrics_native(spark: SparkSession, topic_path: str, out: str,
                           watermark: str = "35 seconds", keep: float = L.DEFAULT_KEEP,
-                          files_per_batch: int | None = None) -> DataFrame:
+                          files_per_batch: int | None = 1000) -> DataFrame:
     """Tumbling metrics with Spark's watermark in update mode, plus the rows it dropped.
 
     Each update is upserted into a batch-keyed metrics folder; the result is
