@@ -106,7 +106,3 @@ def encode_records(events: DataFrame, keep: tuple[str, ...]) -> DataFrame:
 
     narrow = spread(events.select(*keep, *WIRE_FIELDS))
     return narrow.mapInArrow(run, out_schema)
-
-
-def parse_ok_only(decoded: DataFrame) -> DataFrame:
-    return decoded.filter(F.col("parse_ok"))

@@ -263,3 +263,17 @@ def test_approximate_quantiles_and_distinct_users(spark, data_root):
            for r in catalog.approx_distinct_users(spark, tables).collect()}
     for key, ids in users.items():
         assert abs(got[key] - len(ids)) <= 0.05 * len(ids) + 1, key
+
+
+def test_trace_summary_for_one_request(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    archive = catalog._archive(spark, tables)
+    unknown = logstore.trace_summary_for(spark, archive, "no-such-request").collect()
+    assert [(r.span_count, list(r.services), list(r.events)) for r in unknown] == [(0, [], [])]
+    busiest = catalog._busiest_request(spark, tables)
+    one = logstore.trace_summary_for(spark, archive, busiest).first()
+    full = {r.correlation_id: r for r in catalog.trace_summary(spark, tables).collect()}[busiest]
+    assert (one.span_count, list(one.services), [tuple(e) for e in one.events]) == \
+        (full.span_count, list(full.services), [tuple(e) for e in full.events])
+    dash = logstore.trace_summary_for(spark, archive, "-").first()
+    assert dash.span_count <= 200
