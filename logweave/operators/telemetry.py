@@ -126,3 +126,35 @@ FROM (SELECT job, sample_ms, records_processed,
             FROM stage_counters GROUP BY job, sample_ms)
       WINDOW w AS (PARTITION BY job ORDER BY sample_ms))
 """
+
+
+def _health_snapshot_sql() -> str:
+    from logweave.operators.logstore import PROCESSING_LAG_SQL
+    from logweave.operators.metrics_store import LATEST_SERVICE_METRICS_SQL
+    return f"""
+WITH cutoff AS (SELECT max(sample_ms) AS t FROM end_offsets),
+lag AS ({CONSUMER_LAG_SQL}),
+rate AS ({INGEST_RATE_SQL}),
+pr AS ({PROCESSING_RATE_SQL}),
+l AS (SELECT lag.topic,
+             arg_max({{'lag': lag.consumer_lag, 'total': lag.total_messages,
+                       'rate': rate.ingest_rate}}, lag.sample_ms) AS s
+      FROM lag JOIN rate ON lag.sample_ms = rate.sample_ms AND lag.topic = rate.topic, cutoff
+      WHERE lag.sample_ms <= cutoff.t GROUP BY lag.topic),
+p AS (SELECT job, arg_max({{'rate': processing_rate, 'n': records_processed}}, sample_ms) AS s
+      FROM pr, cutoff WHERE sample_ms <= cutoff.t GROUP BY job),
+svc AS (SELECT list({{'service_name': service_name, 'error_rate': error_rate,
+                      'avg_latency_ms': avg_latency_ms}} ORDER BY service_name) AS per_service
+        FROM ({LATEST_SERVICE_METRICS_SQL})),
+lagrow AS ({PROCESSING_LAG_SQL})
+SELECT t.topic, l.s.lag AS consumer_lag, l.s.total AS total_messages, l.s.rate AS ingest_rate,
+       p.s.rate AS processing_rate, p.s.n AS records_processed, svc.per_service,
+       lagrow.processing_lag_ms
+FROM (SELECT DISTINCT topic FROM end_offsets) t
+LEFT JOIN l ON l.topic = t.topic
+LEFT JOIN p ON p.job = 'log-job-' || regexp_extract(t.topic, '^logs\\.cell(.+)$', 1), svc, lagrow
+"""
+
+
+# Reference SQL (DuckDB) for the snapshot at the latest poll, as the registry runs it.
+HEALTH_SNAPSHOT_SQL = _health_snapshot_sql()
