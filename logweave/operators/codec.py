@@ -13,7 +13,6 @@ from typing import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pyspark import cloudpickle

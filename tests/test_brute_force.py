@@ -14,11 +14,12 @@ import pytest
 
 from logweave import catalog
 from logweave.functions.protobuf import decode
-from logweave.operators import ingest, logstore
+from logweave.operators import logstore
+from tests.tables import tables_of
 
 
 def _table(data_root, scale, name):
-    return pq.read_table(os.path.join(data_root, scale, f"{name}.parquet")).to_pylist()
+    return pq.read_table(os.path.join(tables_of(data_root, scale), f"{name}.parquet")).to_pylist()
 
 
 def _text(v):
@@ -48,7 +49,7 @@ def test_ndjson_lines(spark, data_root, scale):
             obj = _object(r["line"])
             want[(r["path"], r["line_no"], json.dumps(obj, sort_keys=True))] += 1
     got = Counter((r.path, r.line_no, json.dumps(r.fields, sort_keys=True))
-                  for r in catalog.read_ndjson_logs(spark, os.path.join(data_root, scale)).collect())
+                  for r in catalog.read_ndjson_logs(spark, tables_of(data_root, scale)).collect())
     assert got == want
 
 
@@ -70,7 +71,7 @@ def test_collected_records(spark, data_root, scale):
             rec["user_id"] = re.sub(r"[0-9]", "*", rec["user_id"])
         want[(path, line_no, json.dumps(rec, sort_keys=True))] += 1
     got = Counter((r.path, r.line_no, json.dumps(r.record, sort_keys=True))
-                  for r in catalog.collect_log_files(spark, os.path.join(data_root, scale)).collect())
+                  for r in catalog.collect_log_files(spark, tables_of(data_root, scale)).collect())
     assert got == want
 
 
@@ -123,7 +124,7 @@ def test_shipper_records(spark, data_root, scale):
             extra = {k: _text(v) for k, v in rec.items() if k not in PROMOTED and v is not None}
             want[(b["batch_id"], pos)] = (0 if error else status, _latency(rec.get("latency_ms")),
                                           error, "-" if cid is None else _text(cid), text, extra)
-    tables = os.path.join(data_root, scale)
+    tables = tables_of(data_root, scale)
     norm = {(r.batch_id, r.position): r for r in catalog.normalize_records(spark, tables).collect()}
     extra = {(r.batch_id, r.position): r.extra for r in catalog.collect_extra(spark, tables).collect()}
     assert set(norm) == set(want)
@@ -136,7 +137,7 @@ def test_shipper_records(spark, data_root, scale):
 
 
 def test_topic_counts(spark, data_root):
-    tables = os.path.join(data_root, "odd")
+    tables = tables_of(data_root, "odd")
     records = _table(data_root, "odd", "log_topic")
     per_partition, per_service, parts = Counter(), Counter(), defaultdict(set)
     decoded_per_partition = Counter()
@@ -186,13 +187,13 @@ def test_trace_summary(spark, data_root, scale):
                       for d in docs])
     got = {r.correlation_id: (r.span_count, list(r.services),
                               [tuple(e) for e in r.events])
-           for r in catalog.trace_summary(spark, os.path.join(data_root, scale)).collect()}
+           for r in catalog.trace_summary(spark, tables_of(data_root, scale)).collect()}
     assert got == want
 
 
 def test_search_words(spark, data_root):
     store = _store(data_root, "odd")
-    df = logstore.log_store(catalog._archive(spark, os.path.join(data_root, "odd")))
+    df = logstore.log_store(catalog._archive(spark, tables_of(data_root, "odd")))
     words = ["Timeout", "payment  declined!"]
     q = set(logstore.query_words(words))
 
@@ -210,7 +211,7 @@ def test_search_words(spark, data_root):
 def test_ndjson_export_round_trip(spark, data_root):
     rows = _table(data_root, "odd", "archive_logs")
     got = Counter(json.dumps(json.loads(r.line), sort_keys=False)
-                  for r in catalog.to_ndjson_logs(spark, os.path.join(data_root, "odd")).collect())
+                  for r in catalog.to_ndjson_logs(spark, tables_of(data_root, "odd")).collect())
     want = Counter()
     for r in rows:
         ms = r["event_time_ms"]
@@ -234,7 +235,7 @@ def test_ndjson_export_round_trip(spark, data_root):
 
 
 def test_approximate_quantiles_and_distinct_users(spark, data_root):
-    tables = os.path.join(data_root, "sf0.01")
+    tables = tables_of(data_root, "sf0.01")
     values = defaultdict(list)
     for r in _table(data_root, "sf0.01", "archive_logs"):
         if r["latency_ms"] > 0:
@@ -266,7 +267,7 @@ def test_approximate_quantiles_and_distinct_users(spark, data_root):
 
 
 def test_trace_summary_for_one_request(spark, data_root):
-    tables = os.path.join(data_root, "odd")
+    tables = tables_of(data_root, "odd")
     archive = catalog._archive(spark, tables)
     unknown = logstore.trace_summary_for(spark, archive, "no-such-request").collect()
     assert [(r.span_count, list(r.services), list(r.events)) for r in unknown] == [(0, [], [])]

@@ -12,6 +12,7 @@ from logweave.operators import lateness, logs, metrics_store
 from logweave.sources.tables import read_table, table_path
 from logweave.streaming import log_job
 from tests.oracle_compare import rows_of_spark
+from tests.tables import tables_of
 
 METRIC_KEY = ["service_name", "window_type", "window_start"]
 
@@ -22,7 +23,7 @@ def _metric_rows(df):
 
 
 def test_stream_job_equals_batch_definitions(spark, data_root, scratch):
-    tables = os.path.join(data_root, "sf0.001")
+    tables = tables_of(data_root, "sf0.001")
     cfg = log_job.LogJobConfig(root=os.path.join(scratch, "job"))
     log_job.run_log_job(spark, table_path(tables, "log_topic"), cfg)
     streamed = log_job.metrics_table(spark, cfg)
@@ -58,7 +59,7 @@ def _split_topic(tables: str, folder: str, pieces: int) -> str:
 
 
 def test_resumed_job_equals_uninterrupted_run(spark, data_root, scratch):
-    tables = os.path.join(data_root, "sf0.001")
+    tables = tables_of(data_root, "sf0.001")
     topic = _split_topic(tables, os.path.join(scratch, "topic"), 4)
     whole = log_job.LogJobConfig(root=os.path.join(scratch, "whole"), files_per_batch=1)
     log_job.run_log_job(spark, topic, whole)
@@ -79,7 +80,7 @@ def test_resumed_job_equals_uninterrupted_run(spark, data_root, scratch):
 
 
 def test_upsert_is_idempotent(spark, data_root):
-    emissions = read_table(spark, os.path.join(data_root, "sf0.01"), "metric_emissions")
+    emissions = read_table(spark, tables_of(data_root, "sf0.01"), "metric_emissions")
     once = metrics_store.upsert_metrics(emissions)
     twice = metrics_store.upsert_metrics(emissions.unionByName(emissions))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from logweave.operators import lateness, logs, metrics
 from logweave.sources.tables import read_table
+from tests.tables import tables_of
 
 MINUTE0 = 1_784_010_780_000  # a whole minute
 
@@ -53,7 +53,7 @@ def test_sliding_windows_count_each_row_six_times(spark):
 
 
 def test_merge_totals_equals_direct_totals(spark, data_root):
-    sampled = logs.sampled_logs(read_table(spark, os.path.join(data_root, "sf0.001"), "log_topic"))
+    sampled = logs.sampled_logs(read_table(spark, tables_of(data_root, "sf0.001"), "log_topic"))
     merged = metrics.finalize_metrics(metrics.merge_totals(metrics.slice_totals(sampled)))
     direct = metrics.tumbling_metrics(sampled)
     cols = ["service_name", "window_start", "count", "error_count", "warn_count"]
@@ -75,7 +75,7 @@ def test_lateness_sequence(spark):
 
 
 def test_lateness_matches_brute_force(spark, data_root):
-    tables = os.path.join(data_root, "sf0.01")
+    tables = tables_of(data_root, "sf0.01")
     sampled = logs.sampled_logs(read_table(spark, tables, "log_topic"), carry=("arrival_ts", "raw"))
     judged = lateness.with_max_seen_before(sampled)
     rows = judged.select("arrival_ts", "topic", "partition", "offset", "event_time_ms",
