@@ -85,3 +85,21 @@ def test_upsert_is_idempotent(spark, data_root):
     twice = metrics_store.upsert_metrics(emissions.unionByName(emissions))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert once.groupBy(*METRIC_KEY).count().filter(F.col("count") > 1).count() == 0
+
+
+def test_long_running_job_reports_progress(spark, data_root, scratch):
+    import time
+    tables = tables_of(data_root, "sf0.001")
+    cfg = log_job.LogJobConfig(root=os.path.join(scratch, "live"), checkpoint_interval="1 second")
+    query = log_job.start_log_job(spark, table_path(tables, "log_topic"), cfg)
+    try:
+        query.processAllAvailable()
+        deadline = time.time() + 60
+        while not query.recentProgress and time.time() < deadline:
+            time.sleep(0.5)
+        observed = [p.observedMetrics.get("topic_records") for p in query.recentProgress]
+        total = sum(r["records"] for r in observed if r is not None)
+        assert total == read_table(spark, tables, "log_topic").count()
+    finally:
+        query.stop()
+    assert log_job.metrics_table(spark, cfg).count() > 0
