@@ -136,9 +136,9 @@ WITH done AS (
   SELECT generator, list_sort(list(lat)) AS v FROM done WHERE r <= 5000 GROUP BY generator
 ), gens AS (SELECT DISTINCT generator FROM load_requests)
 SELECT g.generator, coalesce(len(v), 0)::BIGINT AS n,
-       coalesce(round(v[least(len(v) - 1, round_even(0.50 * (len(v) - 1), 0)::BIGINT) + 1], 1), 0.0) AS p50,
-       coalesce(round(v[least(len(v) - 1, round_even(0.95 * (len(v) - 1), 0)::BIGINT) + 1], 1), 0.0) AS p95,
-       coalesce(round(v[least(len(v) - 1, round_even(0.99 * (len(v) - 1), 0)::BIGINT) + 1], 1), 0.0) AS p99
+       CAST(coalesce(round(v[least(len(v) - 1, round_even(0.50 * (len(v) - 1), 0)::BIGINT) + 1], 1), 0.0) AS DOUBLE) AS p50,
+       CAST(coalesce(round(v[least(len(v) - 1, round_even(0.95 * (len(v) - 1), 0)::BIGINT) + 1], 1), 0.0) AS DOUBLE) AS p95,
+       CAST(coalesce(round(v[least(len(v) - 1, round_even(0.99 * (len(v) - 1), 0)::BIGINT) + 1], 1), 0.0) AS DOUBLE) AS p99
 FROM gens g LEFT JOIN kept k ON g.generator = k.generator
 """
 

@@ -108,7 +108,7 @@ GROUP BY e.sample_ms, e.topic
 INGEST_RATE_SQL = f"""
 SELECT sample_ms, topic,
        CASE WHEN dsec IS NULL OR dsec <= 0 THEN NULL
-            ELSE round(greatest(0.0, dtotal / dsec), 1) END AS ingest_rate
+            ELSE CAST(round(greatest(0.0, dtotal / dsec), 1) AS DOUBLE) END AS ingest_rate
 FROM (SELECT sample_ms, topic,
              total_messages - lag(total_messages) OVER w AS dtotal,
              (sample_ms - lag(sample_ms) OVER w) / 1000.0 AS dsec
@@ -118,7 +118,7 @@ FROM (SELECT sample_ms, topic,
 PROCESSING_RATE_SQL = """
 SELECT job, sample_ms, records_processed,
        CASE WHEN dsec IS NULL OR dsec <= 0 THEN NULL
-            ELSE round(greatest(0.0, dtotal / dsec), 1) END AS processing_rate
+            ELSE CAST(round(greatest(0.0, dtotal / dsec), 1) AS DOUBLE) END AS processing_rate
 FROM (SELECT job, sample_ms, records_processed,
              records_processed - lag(records_processed) OVER w AS dtotal,
              (sample_ms - lag(sample_ms) OVER w) / 1000.0 AS dsec
