@@ -163,6 +163,11 @@ def sliding_metrics_with_lateness(spark, d):
     return lateness.sliding_metrics_with_lateness(_judged(spark, d))
 
 
+def arrival_delay_profile(spark, d):
+    """Per topic: arrival delay quantiles and the share of logs beyond the lateness settings."""
+    return lateness.arrival_delay_profile(_sampled(spark, d, carry=("arrival_ts",)))
+
+
 def all_dead_letters(spark, d):
     """Rejected and late records in one dead-letter table."""
     validated = materialize(_validated(spark, d))

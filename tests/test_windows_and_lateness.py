@@ -103,3 +103,21 @@ def test_lateness_matches_brute_force(spark, data_root):
     assert got_t == dict(tumbling) and got_s == dict(sliding)
     assert lateness.late_events(judged).count() == late
     assert judged.agg(F.count("*")).first()[0] == len(rows)
+
+
+def test_arrival_delay_profile_matches_brute_force(spark, data_root):
+    import math
+    tables = tables_of(data_root, "sf0.01")
+    sampled = logs.sampled_logs(read_table(spark, tables, "log_topic"), carry=("arrival_ts",))
+    rows = sampled.select("topic", F.unix_millis("arrival_ts").alias("a"), "event_time_ms").collect()
+    delays = defaultdict(list)
+    for r in rows:
+        delays[r.topic].append(r.a - r.event_time_ms)
+    for out in lateness.arrival_delay_profile(sampled).collect():
+        d = sorted(delays[out.topic])
+        n = len(d)
+        assert out.logs == n and out.max_delay_ms == d[-1]
+        for q, v in ((0.5, out.p50_delay_ms), (0.95, out.p95_delay_ms), (0.99, out.p99_delay_ms)):
+            assert v in d
+            assert sum(x <= v for x in d) >= math.floor((q - 0.01) * n)
+        assert abs(out.beyond_lateness_pct - 100.0 * sum(x > 35_000 for x in d) / n) < 1e-9
