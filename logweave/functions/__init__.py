@@ -1,0 +1 @@
+"""Column expressions and the LogEvent wire codec."""

@@ -1,0 +1 @@
+"""DataFrame operators: the log path, metrics, lateness, stores, alerts and health checks."""

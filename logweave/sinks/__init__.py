@@ -1,0 +1 @@
+"""Batch-keyed stores and the topic writer."""

@@ -1,0 +1 @@
+"""Readers of the stored tables, with declared schemas."""
