@@ -278,3 +278,21 @@ def test_trace_summary_for_one_request(spark, data_root):
         (full.span_count, list(full.services), [tuple(e) for e in full.events])
     dash = logstore.trace_summary_for(spark, archive, "-").first()
     assert dash.span_count <= 200
+
+
+def test_decoded_fields_match_codec(spark, data_root):
+    tables = tables_of(data_root, "odd")
+    want = {}
+    for r in _table(data_root, "odd", "log_topic"):
+        d = decode(r["value"])
+        want[(r["topic"], r["partition"], r["offset"])] = (d is not None, d)
+    for r in catalog.decode_log_events(spark, tables).collect():
+        ok, d = want[(r.topic, r.partition, r.offset)]
+        assert r.parse_ok == ok
+        got = [r.timestamp, r.service_name, r.level, r.correlation_id, r.message, r.status_code,
+               r.latency_ms, r.region, r.endpoint, r.user_id, r.host, r.collector, r.ingest_ts_ms,
+               r.extra]
+        if ok:
+            assert got == d
+        else:
+            assert all(v is None for v in got)
