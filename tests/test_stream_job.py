@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from logweave import catalog
@@ -19,11 +20,24 @@ METRIC_KEY = ["service_name", "window_type", "window_start"]
 
 def _metric_rows(df):
     return sorted((r.service_name, r.window_type, r.window_start, r["count"], r.error_count,
-                   r.warn_count, round(r.avg_latency_ms, 6), r.max_latency_ms) for r in df.collect())
+                   r.warn_count, r.avg_latency_ms, r.max_latency_ms) for r in df.collect())
 
 
-def test_stream_job_equals_batch_definitions(spark, data_root, scratch):
-    tables = tables_of(data_root, "sf0.001")
+def _same_metrics(a, b) -> bool:
+    """Keys and counts equal; means equal up to summation order (1e-9 relative)."""
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if x[:6] != y[:6] or x[7] != y[7]:
+            return False
+        if abs(x[6] - y[6]) > 1e-9 * max(1.0, abs(x[6])):
+            return False
+    return True
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stream_job_equals_batch_definitions(spark, data_root, scratch, scale):
+    tables = tables_of(data_root, scale)
     cfg = log_job.LogJobConfig(root=os.path.join(scratch, "job"))
     log_job.run_log_job(spark, table_path(tables, "log_topic"), cfg)
     streamed = log_job.metrics_table(spark, cfg)
@@ -31,7 +45,7 @@ def test_stream_job_equals_batch_definitions(spark, data_root, scratch):
     judged = lateness.with_max_seen_before(sampled)
     batch = (lateness.metrics_with_lateness(judged).drop("corrections")
              .unionByName(lateness.sliding_metrics_with_lateness(judged)))
-    assert _metric_rows(streamed) == _metric_rows(batch)
+    assert _same_metrics(_metric_rows(streamed), _metric_rows(batch))
     dead = log_job.dead_letter_table(spark, cfg)
     assert sorted(rows_of_spark(dead.select("topic", "partition", "offset", "reason"))) == \
         sorted(rows_of_spark(catalog.all_dead_letters(spark, tables)
@@ -65,8 +79,8 @@ def test_resumed_job_equals_uninterrupted_run(spark, data_root, scratch):
     log_job.run_log_job(spark, topic, whole)
     resumed = log_job.LogJobConfig(root=os.path.join(scratch, "resumed"), files_per_batch=1)
     log_job.run_with_restarts(spark, topic, resumed, stop_in_batches=(0, 1, 3))
-    assert _metric_rows(log_job.metrics_table(spark, resumed)) == \
-        _metric_rows(log_job.metrics_table(spark, whole))
+    assert _same_metrics(_metric_rows(log_job.metrics_table(spark, resumed)),
+                         _metric_rows(log_job.metrics_table(spark, whole)))
     for table in (log_job.dead_letter_table, log_job.archive_table):
         a = table(spark, whole).drop("processing_ts_ms")
         b = table(spark, resumed).drop("processing_ts_ms")
@@ -76,7 +90,7 @@ def test_resumed_job_equals_uninterrupted_run(spark, data_root, scratch):
     judged = lateness.with_max_seen_before(sampled)
     batch = (lateness.metrics_with_lateness(judged).drop("corrections")
              .unionByName(lateness.sliding_metrics_with_lateness(judged)))
-    assert _metric_rows(log_job.metrics_table(spark, whole)) == _metric_rows(batch)
+    assert _same_metrics(_metric_rows(log_job.metrics_table(spark, whole)), _metric_rows(batch))
 
 
 def test_upsert_is_idempotent(spark, data_root):
