@@ -182,3 +182,17 @@ SELECT r.run_id, coalesce(s.steps, []) AS steps, b.lag_peak, b.lag_final,
 FROM (SELECT DISTINCT run_id FROM bench_samples) r
 LEFT JOIN steps s ON r.run_id = s.run_id LEFT JOIN burst b ON r.run_id = b.run_id
 """
+
+# At the latest completion, as the registry runs it.
+TRAILING_THROUGHPUT_SQL = """
+WITH cutoff AS (SELECT coalesce(max(completed_ms), 0) AS t FROM load_requests)
+SELECT generator,
+       CAST(round(count(*) FILTER (WHERE completed_ms >= cutoff.t - 2000.0
+                                   AND completed_ms <= cutoff.t) / 2.0, 1) AS DOUBLE) AS achieved_rps,
+       count(*) FILTER (WHERE sent_ms <= cutoff.t)::BIGINT AS sent,
+       count(*) FILTER (WHERE sent_ms <= cutoff.t AND completed_ms <= cutoff.t)::BIGINT AS completed,
+       (count(*) FILTER (WHERE sent_ms <= cutoff.t)
+        - count(*) FILTER (WHERE sent_ms <= cutoff.t AND completed_ms <= cutoff.t))::BIGINT
+         AS in_flight
+FROM load_requests, cutoff GROUP BY generator
+"""

@@ -92,3 +92,14 @@ def unmasked_user_ids(log_rows: DataFrame) -> DataFrame:
         F.count_if(F.col("user_id").rlike("[0-9]")).alias("unmasked"))
     return g.select("topic", "host", "with_user", "unmasked",
                     (F.lit(100.0) * F.col("unmasked") / F.col("with_user")).alias("unmasked_pct"))
+
+
+# Reference SQL (DuckDB, tables registered as views by name): byte-exact repeats per topic.
+DUPLICATE_DELIVERIES_SQL = """
+SELECT topic, sum(n)::BIGINT AS records, count(*)::BIGINT AS distinct_payloads,
+       (sum(n) - count(*))::BIGINT AS duplicates,
+       count(*) FILTER (WHERE n > 1)::BIGINT AS duplicated_payloads
+FROM (SELECT topic, partition, key, value, count(*) AS n FROM log_topic
+      GROUP BY topic, partition, key, value)
+GROUP BY topic
+"""
