@@ -29,8 +29,10 @@ def read_log_topic(spark: SparkSession, topic_path: str, out: str,
              .option("checkpointLocation", out + "/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    committed = stores.last_committed_batch(spark, out + "/_checkpoint")
     return stores.read_store(spark, out + "/records", "key binary, value binary, topic string, "
-                             "partition int, offset bigint, timestamp timestamp")
+                             "partition int, offset bigint, timestamp timestamp",
+                             max_batch=committed)
 
 
 def stream_metrics_native(spark: SparkSession, topic_path: str, out: str,
@@ -61,5 +63,6 @@ def stream_metrics_native(spark: SparkSession, topic_path: str, out: str,
             value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else \
                 getattr(op, "numRowsDroppedByWatermark", 0)
             dropped += int(value or 0)
-    table = stores.read_metric_versions(spark, out + "/metrics")
+    table = stores.read_metric_versions(spark, out + "/metrics",
+                                        stores.last_committed_batch(spark, out + "/_checkpoint"))
     return table.withColumn("rows_dropped_by_watermark", F.lit(dropped).cast("bigint"))

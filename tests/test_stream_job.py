@@ -117,3 +117,14 @@ def test_long_running_job_reports_progress(spark, data_root, scratch):
     finally:
         query.stop()
     assert log_job.metrics_table(spark, cfg).count() > 0
+
+
+def test_uncommitted_batch_is_invisible(spark, data_root, scratch):
+    from pyspark.errors import StreamingQueryException
+    tables = tables_of(data_root, "sf0.001")
+    cfg = log_job.LogJobConfig(root=os.path.join(scratch, "cut"), fail_in_batch=0)
+    with pytest.raises(StreamingQueryException):
+        log_job.run_log_job(spark, table_path(tables, "log_topic"), cfg)
+    # The batch wrote its sinks but was never committed, so readers see nothing yet.
+    assert log_job.archive_table(spark, cfg).count() == 0
+    assert log_job.metrics_table(spark, cfg).count() == 0
