@@ -128,3 +128,19 @@ def test_uncommitted_batch_is_invisible(spark, data_root, scratch):
     # The batch wrote its sinks but was never committed, so readers see nothing yet.
     assert log_job.archive_table(spark, cfg).count() == 0
     assert log_job.metrics_table(spark, cfg).count() == 0
+
+
+def test_topic_copy_rerun_and_archive_folders(spark, data_root, scratch):
+    from logweave.streaming import native
+    tables = tables_of(data_root, "sf0.001")
+    out = os.path.join(scratch, "copy")
+    first = native.read_log_topic(spark, table_path(tables, "log_topic"), out)
+    again = native.read_log_topic(spark, table_path(tables, "log_topic"), out)
+    total = read_table(spark, tables, "log_topic").count()
+    assert first.count() == total and again.count() == total
+    assert again.select("topic", "partition", "offset").distinct().count() == total
+    cfg = log_job.LogJobConfig(root=os.path.join(scratch, "arch"), search=False, metrics=False)
+    log_job.run_log_job(spark, table_path(tables, "log_topic"), cfg)
+    hours = {h for _, dirs, _ in os.walk(cfg.archive_path) for h in dirs if h.startswith("hour=")}
+    stored = {r.hour for r in log_job.archive_table(spark, cfg).select("hour").distinct().collect()}
+    assert hours == {f"hour={h}" for h in stored} and stored
