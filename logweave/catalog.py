@@ -539,6 +539,11 @@ def collect_extra(spark, d):
     return ingest.collect_extra(ingest.batch_records(_batches(spark, d)))
 
 
+def shipper_rejects(spark, d):
+    """Shipper records with a status outside 32 bits, kept with reason 'ingest_error'."""
+    return ingest.shipper_rejects(_batches(spark, d))
+
+
 def ingest_counts(spark, d):
     """Accepted and failed records per shipper batch, with running totals."""
     return jobs.ingest_counts(_batches(spark, d))
