@@ -296,3 +296,27 @@ def test_decoded_fields_match_codec(spark, data_root):
             assert got == d
         else:
             assert all(v is None for v in got)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_ingest_counts(spark, data_root, scale):
+    rows = []
+    for b in _table(data_root, scale, "ingest_batches"):
+        try:
+            body = json.loads(b["body"])
+        except ValueError:
+            continue
+        if not isinstance(body, (list, dict)):
+            continue
+        items = [x for x in (body if isinstance(body, list) else [body]) if isinstance(x, dict)]
+        failed = sum(not (-2 ** 31 <= _status(x.get("status_code")) < 2 ** 31) for x in items)
+        rows.append((b["received_ts"], b["batch_id"], len(items), failed))
+    rows.sort()
+    want, acc, fail = {}, 0, 0
+    for _, batch_id, n, failed in rows:
+        acc += n - failed
+        fail += failed
+        want[batch_id] = (n, n - failed, failed, acc, fail)
+    got = {r.batch_id: (r.records, r.accepted, r.failed, r.total_accepted, r.total_failed)
+           for r in catalog.ingest_counts(spark, tables_of(data_root, scale)).collect()}
+    assert got == want
