@@ -320,3 +320,25 @@ def test_ingest_counts(spark, data_root, scale):
     got = {r.batch_id: (r.records, r.accepted, r.failed, r.total_accepted, r.total_failed)
            for r in catalog.ingest_counts(spark, tables_of(data_root, scale)).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_masking_and_metadata(spark, data_root, scale):
+    rows = _table(data_root, scale, "log_lines")
+    tables = tables_of(data_root, scale)
+    want_mask, want_meta = Counter(), Counter()
+    for r in rows:
+        obj = _object(r["line"])
+        if obj is not None and obj.get("user_id") is not None:
+            raw = obj["user_id"]
+            want_mask[(r["path"], r["line_no"], raw, re.sub(r"[0-9]", "*", raw))] += 1
+        if len(r["line"].encode("utf-8")) <= 32768:
+            rec = dict(obj) if obj is not None else {"log": r["line"]}
+            rec["host"], rec["collector"] = r["host"], "fluent-bit"
+            want_meta[(r["path"], r["line_no"], json.dumps(rec, sort_keys=True))] += 1
+    got_mask = Counter((r.path, r.line_no, r.user_id_raw, r.user_id)
+                       for r in catalog.mask_user_id(spark, tables).collect())
+    got_meta = Counter((r.path, r.line_no, json.dumps(r.record, sort_keys=True))
+                       for r in catalog.add_collector_metadata(spark, tables).collect())
+    assert got_mask == want_mask
+    assert got_meta == want_meta
