@@ -342,3 +342,20 @@ def test_masking_and_metadata(spark, data_root, scale):
                        for r in catalog.add_collector_metadata(spark, tables).collect())
     assert got_mask == want_mask
     assert got_meta == want_meta
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_batch_records(spark, data_root, scale):
+    want = {}
+    for b in _table(data_root, scale, "ingest_batches"):
+        try:
+            body = json.loads(b["body"])
+        except ValueError:
+            continue
+        items = body if isinstance(body, list) else [body] if isinstance(body, dict) else []
+        for pos, rec in enumerate(items):
+            if isinstance(rec, dict):
+                want[(b["batch_id"], pos)] = {k: _text(v) for k, v in rec.items()}
+    got = {(r.batch_id, r.position): r.record
+           for r in catalog.read_json_batches(spark, tables_of(data_root, scale)).collect()}
+    assert got == want
