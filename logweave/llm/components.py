@@ -26,16 +26,11 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     edges = stored(
         links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
         .filter("u > v").distinct(), "links")
-    seen = None
-    while True:
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if state == seen:
-            break
-        seen = state
+    while not _only_stars(edges):
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
         larger = (both.filter("v > u").join(least, "u")
-                  .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+                  .select(F.col("v").alias("u"), F.col("m").alias("v")))
         root = larger.groupBy("u").agg(F.min("v").alias("m"))
         smaller = larger.join(root, "u")
         edges = stored(
@@ -45,6 +40,13 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     return edges.toDF("vertex", "component").union(roots)
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every vertex hangs below one other vertex at most, which itself hangs below none."""
+    ends = edges.selectExpr("u AS x", "1 AS below", "0 AS above").union(edges.selectExpr("v", "0", "1"))
+    return ends.groupBy("x").agg(F.sum("below").alias("below"), F.sum("above").alias("above")).filter(
+        "below > 1 OR below > 0 AND above > 0").isEmpty()
+
+
 def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For n rows of one task and links a-b between them: each row's smallest reachable row."""
     root = np.arange(n)

@@ -35,14 +35,14 @@ from logweave.llm.storage import stored
 TOKENS = 128
 TREES = 10
 BRANCHES = 3
-NODE_TEXTS = 1000
+NODE_TEXTS = 4000
 # Estimated similarities that count as a possible link, given the error of 128 tokens:
 # between two texts, and around a pivot (see the module's step 2).
 MAYBE_LINKED = 0.6
-MAYBE_NEAR_PIVOT = 0.45
-SURELY_NEAR_PIVOT = 0.87
+MAYBE_NEAR_PIVOT = 0.5
+SURELY_NEAR_PIVOT = 0.93
 # Most texts and shingles compared at once in a task, and texts every block is compared with first.
-BLOCK_TEXTS = 1000
+BLOCK_TEXTS = 2000
 BLOCK_SHINGLES = 4_000_000
 PIVOTS = 16
 
@@ -66,7 +66,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id",
     classes = stored(tokens.filter("n_shingles > 0").groupBy("same", "n_shingles").agg(
         F.min("doc_id").alias("first_id"), F.first("branches").alias("branches"), F.first("tokens").alias("tokens")), "classes")
     groups = connected_components(_maybe_linked(classes))
-    sets = (texts.join(groups.select(F.col("vertex").alias("doc_id"), F.col("component").alias("grp")), "doc_id")
+    # The ids grow with the corpus, so this join shuffles at every size.
+    sets = (texts.join(groups.select(F.col("vertex").alias("doc_id"), F.col("component").alias("grp")).hint("merge"), "doc_id")
             .mapInArrow(_whole_sets, "grp long, doc_id long, n long, shingles binary"))
     links = _confirmed(stored(sets, "shingle-sets"), percent)
     members = tokens.join(classes.select("same", "n_shingles", "first_id"), ["same", "n_shingles"], "left")
@@ -112,11 +113,15 @@ def _maybe_linked(classes: DataFrame) -> DataFrame:
         beside = stored(members.join(pivots, "node").select(
             "node", "first_id", "tokens", F.col("pivot.first_id").alias("pivot_id"), F.col("pivot.tokens").alias("pivot_tokens"))
             .mapInArrow(_beside_pivot, "node long, first_id long, tokens binary, pivot_id long, alike double"), "beside-pivots")
-        found.append(beside.filter(F.col("alike") >= MAYBE_NEAR_PIVOT).select("first_id", "pivot_id"))
-        mixed_nodes = beside.groupBy("node").agg(F.min("alike").alias("least")).filter(F.col("least") < MAYBE_NEAR_PIVOT)
+        # Without a member close to the pivot nothing leaves, and no link to the pivot is needed;
+        # if all resemble the pivot, it connects them, and the node is done.
+        others = F.when(F.col("first_id") != F.col("pivot_id"), F.col("alike"))
+        kinds = beside.groupBy("node").agg((F.min("alike") >= MAYBE_NEAR_PIVOT).alias("done"), F.coalesce(F.max(others) >= SURELY_NEAR_PIVOT, F.lit(False)).alias("left"))
+        beside = beside.join(kinds, "node")
+        found.append(beside.filter((F.col("done") | F.col("left")) & (F.col("alike") >= MAYBE_NEAR_PIVOT)).select("first_id", "pivot_id"))
         branch = F.explode(F.array(*[F.pmod(F.xxhash64("node", F.lit(k)), F.lit(TOKENS)) for k in range(BRANCHES)]))
         nodes = stored(
-            beside.filter(F.col("alike") < SURELY_NEAR_PIVOT).join(mixed_nodes, "node", "left_semi")
+            beside.filter(~F.col("done") & (~F.col("left") | (F.col("alike") < SURELY_NEAR_PIVOT)))
             .select("node", "first_id", "tokens", branch.alias("chosen"))
             .select(F.xxhash64("node", "chosen", F.expr("substring(tokens, int(chosen) + 1, 1)")).alias("node"), "first_id", "tokens")
             .distinct(), "branched-nodes")
@@ -163,7 +168,7 @@ def _confirmed(sets: DataFrame, percent: int) -> DataFrame:
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES))
     sizes = sets.groupBy("grp").agg(blocks.alias("blocks"))
     sized = sets.join(sizes, "grp")
-    direct = _linked_within(sized.filter("blocks = 1").withColumn("task", F.col("grp")), percent).toDF("vertex", "component")
+    direct = _linked_within(sized.filter("blocks = 1").withColumn("task", F.col("grp")).withColumn("rank", F.lit(1)), percent).toDF("vertex", "component")
     direct = stored(direct, "linked")
     large = sized.filter("blocks > 1").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
     if large.isEmpty():
@@ -173,11 +178,12 @@ def _confirmed(sets: DataFrame, percent: int) -> DataFrame:
     def each(blocks: str):
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
 
-    first = large.select("grp", "block", "doc_id", "n", "shingles").union(
-        pivots.select("grp", each("blocks").alias("block"), "p.doc_id", "p.n", "p.shingles"))
+    first = large.select("grp", "block", "doc_id", "n", "shingles", F.lit(1).alias("rank")).union(
+        pivots.select("grp", each("blocks").alias("block"), "p.doc_id", "p.n", "p.shingles", F.lit(0)))
     links = stored(_linked_within(first.withColumn("task", F.xxhash64("grp", "block")), percent), "block-links")
-    labelled = large.join(connected_components(links), F.col("doc_id") == F.col("vertex"), "left").withColumn(
-        "label", F.coalesce("component", "doc_id"))
+    # Pivots rank first, so a text that is linked to one has it as its label in every block.
+    labels = links.groupBy("a").agg(F.min("b").alias("label"))
+    labelled = large.join(labels, F.col("doc_id") == F.col("a"), "left").withColumn("label", F.coalesce("label", "doc_id"))
     main = labelled.groupBy("grp", "label").count().groupBy("grp").agg(F.max(F.struct("count", "label")).alias("most"))
     labelled = labelled.join(main.select("grp", F.col("most.label").alias("main")), "grp")
     outside = labelled.filter("label != main")
@@ -187,13 +193,13 @@ def _confirmed(sets: DataFrame, percent: int) -> DataFrame:
     hosts = labelled.join(guests.select("grp", "guest_blocks").distinct(), "grp")
     second = hosts.select("grp", "block", each("guest_blocks").alias("guest"), "doc_id", "n", "shingles").union(
         guests.select("grp", each("blocks").alias("block"), "guest", "doc_id", "n", "shingles"))
-    second = second.withColumn("task", F.xxhash64("grp", "block", "guest"))
+    second = second.withColumn("task", F.xxhash64("grp", "block", "guest")).withColumn("rank", F.lit(1))
     links = links.union(stored(_linked_within(second, percent), "outside-links"))
     return direct.union(connected_components(links))
 
 
 def _linked_within(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) from each text to the first text of its component among those with the same task."""
+    """Links (a, b) from each text to the first text, by rank and doc_id, of its component among those with the same task."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in whole_keys(batches, "task", 2000):
             ids, out = table["doc_id"].to_numpy(), ([], [])
@@ -201,7 +207,7 @@ def _linked_within(sets: DataFrame, percent: int) -> DataFrame:
                 if hi - lo < 2:
                     continue
                 own = ids[lo:hi]
-                order = np.argsort(own, kind="stable")
+                order = np.lexsort((own, table["rank"].to_numpy()[lo:hi]))
                 held = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"].slice(lo, hi - lo)]
                 root = local_roots(len(own), *_alike([held[k] for k in order], percent))
                 below = np.flatnonzero(root != np.arange(len(own)))
@@ -210,7 +216,7 @@ def _linked_within(sets: DataFrame, percent: int) -> DataFrame:
             if out[0]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in out], ["a", "b"])
 
-    return (sets.select("task", "doc_id", "shingles").repartition("task").sortWithinPartitions("task")
+    return (sets.select("task", "rank", "doc_id", "shingles").repartition("task").sortWithinPartitions("task")
             .mapInArrow(compare, "a long, b long"))
 
 
