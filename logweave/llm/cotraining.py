@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CONTENT = 1024
+CONTENT = 512
 METADATA = 64
 ROUNDS = 3
 # Most labelled and most unlabelled documents the model is fitted on.
-FIT_ROWS = 8000
+FIT_ROWS = 4000
 SURE = 0.98
 # Share of good held-out documents that the threshold must keep.
 KEEP_GOOD = 0.998
@@ -133,7 +133,7 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def _fit(x: np.ndarray, y: np.ndarray, start: np.ndarray | None = None, penalty: float = 1e-5, steps: int = 400) -> np.ndarray:
+def _fit(x: np.ndarray, y: np.ndarray, start: np.ndarray | None = None, penalty: float = 1e-5, steps: int = 200) -> np.ndarray:
     """Logistic regression on standardized features by accelerated gradient descent."""
     mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-3
     z = ((x - mean) / spread).astype(np.float32)
@@ -147,9 +147,9 @@ def _fit(x: np.ndarray, y: np.ndarray, start: np.ndarray | None = None, penalty:
     rate = 4 / (np.linalg.norm(v) / len(z) + 1)
     ahead = w.copy()
     for k in range(steps):
-        error = _sigmoid(_logits(z, ahead)) - y
+        error = (_sigmoid(_logits(z, ahead)) - y).astype(np.float32)
         slope = np.append(z.T @ error / len(z) + penalty * ahead[:-1], error.mean())
         new = (ahead - rate * slope).astype(np.float32)
-        ahead = new + k / (k + 3) * (new - w)
+        ahead = new + np.float32(k / (k + 3)) * (new - w)
         w = new
     return np.append(w[:-1] / spread, w[-1] - (w[:-1] / spread) @ mean)
