@@ -23,8 +23,8 @@ from logweave.plans import jobs
 from logweave.session import materialize, run_folder
 from logweave.sources.tables import read_archive as _read_archive
 from logweave.sources.tables import read_metrics as _read_metrics
-from logweave.sources.tables import read_table, table_path
-from logweave.streaming import log_job, native
+from logweave.sources.tables import read_table, read_table_or_empty, table_path
+from logweave.streaming import collector, log_job, native
 
 
 def _topic(spark, d):
@@ -189,7 +189,8 @@ def upsert_log_store(spark, d):
     docs = logstore.upsert_log_store(logstore.to_search_docs(_sampled(spark, d), spark))
     folder = run_folder(spark, "log-store")
     docs.write.partitionBy("day").parquet(folder)
-    return spark.read.parquet(folder)
+    # With its schema declared, a store without any document reads as an empty table.
+    return spark.read.schema(docs.schema).parquet(folder)
 
 
 def to_archive_rows(spark, d):
@@ -334,8 +335,11 @@ def read_metrics(spark, d):
 
 
 def upsert_metrics(spark, d):
-    """The metrics table: the newest emission per service, window type and start."""
-    return _metrics_table(spark, d)
+    """Write the metrics table, the newest emission per service, window type and start, and read it back."""
+    table = _metrics_table(spark, d)
+    folder = run_folder(spark, "metrics-table")
+    table.write.parquet(folder)
+    return spark.read.schema(table.schema).parquet(folder)
 
 
 def latest_service_metrics(spark, d):
@@ -444,13 +448,16 @@ def processing_rate(spark, d):
 
 def health_snapshot(spark, d, as_of: int | None = None):
     """One operator snapshot per topic at the latest poll."""
-    ends = read_table(spark, d, "end_offsets")
+    def present(name: str) -> DataFrame:
+        return read_table_or_empty(spark, d, name)
+
+    ends = present("end_offsets")
     if as_of is None:
-        as_of = ends.agg(F.max("sample_ms")).first()[0]
+        as_of = ends.agg(F.max("sample_ms")).first()[0] or 0
     return telemetry.health_snapshot(
-        ends, read_table(spark, d, "group_commits"), read_table(spark, d, "stage_counters"),
-        metrics_store.latest_service_metrics(_metrics_table(spark, d)),
-        logstore.processing_lag(_archive(spark, d)), as_of)
+        ends, present("group_commits"), present("stage_counters"),
+        metrics_store.latest_service_metrics(metrics_store.upsert_metrics(present("metric_emissions"))),
+        logstore.processing_lag(present("archive_logs")), as_of)
 
 
 # -- load generators and benchmarks -------------------------------------------
@@ -558,3 +565,8 @@ def ship_log_batches(spark, d):
 def write_log_topic(spark, d):
     """Shipper output written as a topic-shaped table and read back."""
     return jobs.write_log_topic(_batches(spark, d), run_folder(spark, "shipped-topic"))
+
+
+def collect_log_files_stream(spark, d):
+    """The collector as a stream over the stored log lines: each line shipped once, across restarts."""
+    return collector.collect_lines_stream(spark, table_path(d, "log_lines"), run_folder(spark, "collector"))

@@ -103,5 +103,4 @@ def encode_records(events: DataFrame, keep: tuple[str, ...]) -> DataFrame:
             out["value"] = pa.array([_encode_one(r) for r in rows], pa.binary())
             yield pa.RecordBatch.from_pydict(out)
 
-    narrow = spread(events.select(*keep, *WIRE_FIELDS))
-    return narrow.mapInArrow(run, out_schema)
+    return events.select(*keep, *WIRE_FIELDS).mapInArrow(run, out_schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def path_is_missing(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def read_table_or_empty(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """As read_table, but a table that does not exist has no rows."""
+    try:
+        return read_table(spark, tables_dir, name)
+    except AnalysisException as error:
+        if not path_is_missing(error):
+            raise
+        return spark.createDataFrame([], schemas.TABLES[name])
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a costly per-row step at least one partition per core.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from tests.tables import tables_of
 from logweave.operators import alerts, loadgen, telemetry, topic_health
 
 
@@ -172,3 +173,14 @@ def test_health_snapshot_tolerates_missing_samples(spark):
     early = {r.topic: r for r in telemetry.health_snapshot(ends, commits, counters, latest, lag,
                                                            as_of=0).collect()}
     assert early["logs.cell7"].consumer_lag is None and early["logs.cell7"].ingest_rate is None
+
+
+def test_snapshot_without_some_tables(spark, data_root, scratch):
+    import os
+
+    from logweave import catalog
+
+    tables = tables_of(data_root, "sf0.001")
+    os.symlink(f"{tables}/end_offsets.parquet", f"{scratch}/end_offsets.parquet")
+    rows = catalog.health_snapshot(spark, scratch).collect()
+    assert len(rows) == len({r.topic for r in rows}) > 0
