@@ -99,8 +99,8 @@ _PAIRING = np.uint64(0x9E3779B97F4A7C15)
 
 def _maybe_linked(classes: DataFrame) -> DataFrame:
     """Links (a, b) that connect all classes a tree node finds similar."""
-    nodes = classes.select("first_id", "tokens", F.posexplode("branches").alias("tree", "token")).select(
-        F.xxhash64("tree", "token").alias("node"), "first_id", "tokens")
+    nodes = stored(classes.select("first_id", "tokens", F.posexplode("branches").alias("tree", "token")).select(
+        F.xxhash64("tree", "token").alias("node"), "first_id", "tokens"), "tree-nodes")
     found = []
     while True:
         large = stored(nodes.groupBy("node").count().filter(F.col("count") > NODE_TEXTS).select("node"), "large-nodes")
