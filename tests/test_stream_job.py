@@ -56,13 +56,13 @@ def test_stream_job_equals_batch_definitions(spark, data_root, scratch, scale):
     assert store.count() == sampled.select("doc_id").distinct().count()
 
 
-def _split_topic(tables: str, folder: str, pieces: int) -> str:
-    """Lay the topic out as files in arrival order, one per micro-batch (a copy made for the test)."""
+ARRIVAL = ("timestamp", "topic", "partition", "offset")
+
+
+def _split_topic(tables: str, folder: str, pieces: int, order: tuple[str, ...] = ARRIVAL) -> str:
+    """Lay the topic out as files, oldest first, with its rows in the given order (a copy made for the test)."""
     table = pq.read_table(os.path.join(tables, "log_topic.parquet"))
-    order = sorted(range(table.num_rows), key=lambda i: (
-        table["timestamp"][i].as_py(), table["topic"][i].as_py(), table["partition"][i].as_py(),
-        table["offset"][i].as_py()))
-    table = table.take(order)
+    table = table.sort_by([(column, "ascending") for column in order])
     os.makedirs(folder)
     step = -(-table.num_rows // pieces)
     for i in range(pieces):
@@ -86,11 +86,22 @@ def test_resumed_job_equals_uninterrupted_run(spark, data_root, scratch):
         b = table(spark, resumed).drop("processing_ts_ms")
         assert a.count() == b.count() and a.exceptAll(b).count() == 0
     # Batches in arrival order give the same lateness decisions as one pass over the table.
+    assert _same_metrics(_metric_rows(log_job.metrics_table(spark, whole)), _metrics_in_one_pass(spark, tables))
+
+
+def _metrics_in_one_pass(spark, tables: str):
     sampled = logs.sampled_logs(read_table(spark, tables, "log_topic"), carry=("arrival_ts", "raw"))
     judged = lateness.with_max_seen_before(sampled)
-    batch = (lateness.metrics_with_lateness(judged).drop("corrections")
-             .unionByName(lateness.sliding_metrics_with_lateness(judged)))
-    assert _same_metrics(_metric_rows(log_job.metrics_table(spark, whole)), _metric_rows(batch))
+    return _metric_rows(lateness.metrics_with_lateness(judged).drop("corrections")
+                        .unionByName(lateness.sliding_metrics_with_lateness(judged)))
+
+
+def test_backlog_of_many_partition_files_is_judged_in_arrival_order(spark, data_root, scratch):
+    tables = tables_of(data_root, "sf0.01")
+    topic = _split_topic(tables, os.path.join(scratch, "topic"), 1200, ("topic", "partition", "offset"))
+    job = log_job.LogJobConfig(root=os.path.join(scratch, "job"), search=False, archive=False)
+    log_job.run_log_job(spark, topic, job)
+    assert _same_metrics(_metric_rows(log_job.metrics_table(spark, job)), _metrics_in_one_pass(spark, tables))
 
 
 def test_upsert_is_idempotent(spark, data_root):
