@@ -61,7 +61,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", rows
     """Fit on up to `rows` labelled and as many unlabelled documents, chosen by a hash of doc_id.
 
     labels holds doc_id and a label of 0 or 1; null labels count as missing.
-    If all labels agree or there are none, every document is good.
+    If all labels agree or there are none, also in an empty table, every document is good.
     """
     known = labels.filter(F.col(label).isNotNull()).groupBy("doc_id").agg(F.min(label).cast("int").alias("label"))
     ids = docs.select("doc_id").distinct().join(known, "doc_id", "left")
@@ -70,7 +70,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", rows
     sample = _columns(docs.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id"), "label").mapInArrow(
         _as_rows, "doc_id long, label int, content binary, metadata binary").toArrow()
     order = np.argsort(sample["doc_id"].to_numpy(), kind="stable")
-    content, metadata = (np.frombuffer(b"".join(sample[c].to_pylist()), np.float32).reshape(len(order), -1)[order] for c in ("content", "metadata"))
+    content, metadata = (np.frombuffer(b"".join(sample[c].to_pylist()), np.float32).reshape(-1, width)[order] for c, width in (("content", CONTENT), ("metadata", METADATA)))
     y = np.array([-1 if v is None else v for v in sample["label"].to_pylist()], int)[order]
     labelled = np.flatnonzero(y >= 0)
     held, train = labelled[::4], np.setdiff1d(labelled, labelled[::4])
