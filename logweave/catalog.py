@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators import (alerts, archive_reports, codec, ingest, lateness, loadgen, logs,
-                                logstore, metrics, metrics_store, telemetry, topic_health, traces)
-from logweave.plans import jobs
+                                logstore, metrics, metrics_store, telemetry, topic_health, traces, triage)
+from logweave.plans import jobs, repair
 from logweave.session import materialize, run_folder
 from logweave.sources.tables import read_archive as _read_archive
 from logweave.sources.tables import read_metrics as _read_metrics
@@ -136,9 +136,8 @@ def sliding_metrics(spark, d):
 
 def all_service_metrics(spark, d):
     """Tumbling and sliding metric rows in one table."""
-    sampled = _sampled(spark, d)
-    return metrics.all_service_metrics(metrics.tumbling_metrics(sampled),
-                                       metrics.sliding_metrics(sampled))
+    # The slice totals are small; keeping them runs the decoder once for both window types.
+    return metrics.all_service_metrics(materialize(metrics.slice_totals(_sampled(spark, d))))
 
 
 # -- lateness -----------------------------------------------------------------
@@ -168,15 +167,25 @@ def arrival_delay_profile(spark, d):
     return lateness.arrival_delay_profile(_sampled(spark, d, carry=("arrival_ts",)))
 
 
+def _dead_and_judged(spark, d):
+    """All dead letters, and the sampled logs with their lateness input, from one decoding."""
+    carry = ("arrival_ts", "raw")
+    validated = materialize(_validated(spark, d))
+    judged = lateness.with_max_seen_before(logs.sample_debug(
+        logs.enrich_logs(logs.to_log_rows(validated, carry=carry), carry=carry), carry=carry))
+    dead = logs.dead_letters(validated).unionByName(lateness.late_events(judged), allowMissingColumns=True)
+    return dead.select(*logs.DEAD_LETTER_COLUMNS), judged
+
+
 def all_dead_letters(spark, d):
     """Rejected and late records in one dead-letter table."""
-    validated = materialize(_validated(spark, d))
-    rejected = logs.dead_letters(validated)
-    late = lateness.late_events(lateness.with_max_seen_before(
-        logs.sample_debug(logs.enrich_logs(logs.to_log_rows(validated, carry=("arrival_ts", "raw")),
-                                           carry=("arrival_ts", "raw")),
-                          carry=("arrival_ts", "raw"))))
-    return rejected.unionByName(late, allowMissingColumns=True).select(*logs.DEAD_LETTER_COLUMNS)
+    return _dead_and_judged(spark, d)[0]
+
+
+def replay_dead_letters(spark, d):
+    """Reprocess all dead letters with CRITICAL and FATAL taken for ERROR; return each one's outcome."""
+    dead, judged = _dead_and_judged(spark, d)
+    return repair.replay_dead_letters(materialize(dead), judged, run_folder(spark, "replay"))
 
 
 def count_logs(spark, d):
@@ -265,6 +274,21 @@ def approx_latency_quantiles(spark, d):
     return archive_reports.approx_latency_quantiles(_archive(spark, d))
 
 
+def error_patterns(spark, d):
+    """ERROR messages that differ only in their numbers, per service."""
+    return triage.error_patterns(_archive(spark, d))
+
+
+def failure_factors(spark, d):
+    """Regions, hosts, endpoints and context values that failing requests have in common."""
+    return triage.failure_factors(_archive(spark, d))
+
+
+def compact_archive(spark, d):
+    """Rewrite the archive with few large files per hour folder and read it back."""
+    return repair.compact_archive(spark, table_path(d, "archive_logs"), run_folder(spark, "compacted-archive"))
+
+
 def to_ndjson_logs(spark, d):
     """Archived logs exported as JSON lines in the services' own format."""
     return archive_reports.to_ndjson_logs(_archive(spark, d), spark)
@@ -342,6 +366,11 @@ def upsert_metrics(spark, d):
     return spark.read.schema(table.schema).parquet(folder)
 
 
+def backfill_metrics(spark, d):
+    """The metrics table with every window the archive covers rebuilt from it."""
+    return repair.backfill_metrics(_archive(spark, d), read_table(spark, d, "metric_emissions"), run_folder(spark, "backfilled-metrics"))
+
+
 def latest_service_metrics(spark, d):
     """Newest sliding error rate and mean latency per service."""
     return metrics_store.latest_service_metrics(_metrics_table(spark, d))

@@ -113,19 +113,19 @@ def expand_to_windows(partials: DataFrame, first_index: Column | None = None,
     return exploded.withColumn("window_ms", start).drop("_j0", "_j")
 
 
-def sliding_totals(logs: DataFrame) -> DataFrame:
-    partials = slice_totals(logs)
-    windows = expand_to_windows(partials)
-    return (windows.groupBy("service_name", "window_ms").agg(*merge_aggs())
+def sliding_totals(partials: DataFrame) -> DataFrame:
+    """Totals per service and sliding window from slice totals."""
+    return (expand_to_windows(partials).groupBy("service_name", "window_ms").agg(*merge_aggs())
             .select("service_name", C.ms_to_ts("window_ms").alias("window_start"),
                     *TOTAL_COLUMNS))
 
 
 def sliding_metrics(logs: DataFrame) -> DataFrame:
     """Metrics per service over 1-minute windows sliding every 10 seconds, lateness ignored."""
-    return finalize_metrics(sliding_totals(logs), SLIDING)
+    return finalize_metrics(sliding_totals(slice_totals(logs)), SLIDING)
 
 
-def all_service_metrics(tumbling: DataFrame, sliding: DataFrame) -> DataFrame:
-    """Tumbling and sliding rows in one table, told apart by window_type."""
-    return tumbling.select(*METRIC_COLUMNS).unionByName(sliding.select(*METRIC_COLUMNS))
+def all_service_metrics(partials: DataFrame) -> DataFrame:
+    """Tumbling and sliding rows in one table, told apart by window_type, both from the same slice totals."""
+    return (finalize_metrics(merge_totals(partials), TUMBLING)
+            .unionByName(finalize_metrics(sliding_totals(partials), SLIDING)))
