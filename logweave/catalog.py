@@ -586,8 +586,8 @@ def ingest_counts(spark, d):
 
 
 def ship_log_batches(spark, d):
-    """Shipper output: encoded records with partition by key and dense offsets."""
-    return jobs.ship_log_batches(_batches(spark, d)).select(
+    """Shipper output, written as a topic-shaped table next to the counts of accepted and failed records."""
+    return jobs.produce_log_batches(_batches(spark, d), run_folder(spark, "shipped-batches")).select(
         "key", "value", "partition", "batch_id", "position")
 
 
