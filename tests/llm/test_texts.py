@@ -1,5 +1,6 @@
 """Personal data, licences, benchmark passages, tokens and quality on small made-up texts."""
 
+import itertools
 import os
 import zlib
 
@@ -49,6 +50,27 @@ def test_contamination_tolerates_changed_words(spark, documents):
     assert not any(r.contaminated for r in contamination(docs, tests.limit(0)).collect())
 
 
+def test_contamination_of_short_items(spark, documents):
+    """Every way to repeat three quarters of a short item in runs of two words or more, behind an even and an odd number of words."""
+    cases = []
+    for n in (8, 10, 12):
+        for changed in (c for k in range(n // 4 + 1) for c in itertools.combinations(range(n), k)):
+            runs = "".join(" " if k in changed else "x" for k in range(n)).split()
+            if sum(len(r) for r in runs if len(r) > 1) >= 0.75 * n:
+                cases.append((n, [f"new{k}" if k in changed else f"w{n}x{k}" for k in range(n)]))
+    docs = documents(*[(2 * i + odd, " ".join(["before"] * odd + words)) for i, (_, words) in enumerate(cases) for odd in (0, 1)])
+    tests = spark.createDataFrame([(n, " ".join(f"w{n}x{k}" for k in range(n))) for n in (8, 10, 12)], "item_id long, text string")
+    found = {r.doc_id: r.item_ids for r in contamination(docs, tests).collect()}
+    assert found == {2 * i + odd: [n] for i, (n, _) in enumerate(cases) for odd in (0, 1)}
+
+
+def test_contamination_by_items_of_few_words(spark, documents):
+    tests = spark.createDataFrame([(1, "床前明月光,疑是地上霜"), (2, "明日の天気は晴れです"), (3, "one two three four five"), (4, "?!")], "item_id long, text string")
+    docs = documents((1, "诗:床前明月光,疑是地上霜。"), (2, "「明日の天気は晴れです」"), (3, "床前明月光"), (4, "zero One two, three four FIVE six"), (5, "one two three four six"), (6, "?!"))
+    found = {r.doc_id: (r.item_ids, r.share) for r in contamination(docs, tests).collect()}
+    assert found == {1: ([1], 1.0), 2: ([2], 1.0), 3: ([], 0.0), 4: ([3], 1.0), 5: ([], 0.0), 6: ([], 0.0)}
+
+
 @pytest.fixture()
 def odd_texts():
     return ["Hello  Wörld!!! it's 123\n", None, "", "a<|endoftext|>b", "ΑΣ İI \x1cA\x1fb ՘ 漢字 é", "thorinsh " * 2000, "x" * 5000]
