@@ -104,6 +104,13 @@ def parsed(page: str) -> tuple[Element, list[tuple[Element, str]]]:
     return root, blocks
 
 
+def content(blocks: list[tuple[Element, str]]) -> list[tuple[Element, str]]:
+    """The blocks that are not left out; only those in articles if any of them is."""
+    kept = [(e, t) for e, t in blocks if not e.left_out]
+    article = any(e.article for e, _ in kept)
+    return [(e, t) for e, t in kept if e.article == article]
+
+
 def outline(element: Element, depth: int = 0) -> str:
     """The tree's labels in brackets; of equal neighbours only the first stays."""
     inner = [outline(c, depth + 1) for c in element.children] if depth < DEEPEST else []
@@ -196,8 +203,7 @@ def _content(page: str, reference: str) -> list[tuple[int, int, str]]:
     """Slot, hash and text of the blocks that may be content."""
     tree, blocks = parsed(page)
     align(tree, from_outline(reference))
-    article = any(e.article for e, _ in blocks)
-    return [(e.slot, _hash(t), t) for e, t in blocks if not e.left_out and e.article == article]
+    return [(e.slot, _hash(t), t) for e, t in content(blocks)]
 
 
 def _hash(text: str) -> int:
