@@ -47,6 +47,11 @@ class Element:
     label: str
     left_out: bool = False
     article: bool = False
+    # The elements around it, and itself, whose names tell of something else than content; and those around the main element it is in.
+    named: tuple[int, ...] = ()
+    around_main: tuple[int, ...] = ()
+    # The innermost article around it.
+    within: Element | None = None
     children: list[Element] = field(default_factory=list)
     slot: int = -1
 
@@ -54,7 +59,7 @@ class Element:
 def parsed(page: str) -> tuple[Element, list[tuple[Element, str]]]:
     """The tree of block elements, and the text blocks with the element each stands in."""
     root = Element("")
-    stack, tags, blocks, text, at = [root], [""], [], [], 0
+    stack, tags, blocks, text, at, number = [root], [""], [], [], 0, 0
 
     def close_block() -> None:
         words = " ".join(html.unescape("".join(text)).split())
@@ -92,10 +97,15 @@ def parsed(page: str) -> tuple[Element, list[tuple[Element, str]]]:
             if tag not in VOID:
                 names = {k.lower(): (a or b or c).lower() for k, a, b, c in _NAMED.findall(m[3])}
                 above = stack[-1]
-                element = Element(tag + "." + names.get("class", ""), above.left_out, above.article or tag in ("article", "main"))
+                element = Element(tag + "." + names.get("class", ""), above.left_out, above.article or tag in ("article", "main"),
+                                  above.named, above.named if tag == "main" else above.around_main, above.within)
                 named = names.get("class", "") + " " + names.get("id", "")
-                element.left_out |= (tag in LEFT_OUT or names.get("role") in ROLES or tag == "header" and not above.article
-                                     or tag not in ("html", "body", "article", "main") and bool(NAMES.search(named)))
+                element.left_out |= (tag in LEFT_OUT or names.get("role") in ROLES or tag == "header" and not above.article)
+                if tag in ("article", "main"):
+                    element.within = element
+                elif tag not in ("html", "body") and NAMES.search(named):
+                    number += 1
+                    element.named += (number,)
                 above.children.append(element)
                 stack.append(element)
                 tags.append(tag)
@@ -105,8 +115,29 @@ def parsed(page: str) -> tuple[Element, list[tuple[Element, str]]]:
 
 
 def content(blocks: list[tuple[Element, str]]) -> list[tuple[Element, str]]:
-    """The blocks that are not left out; only those in articles if any of them is."""
+    """The blocks that are not left out; only those in articles if any of them is.
+
+    A name such as "has-sidebar" may also stand on an element around the whole
+    text.  So a named element is opened, and only named ones inside it stay
+    shut, if it holds the main element, or an article or block longer than all
+    text outside of shut elements.
+    """
     kept = [(e, t) for e, t in blocks if not e.left_out]
+    opened = {n for e, _ in kept for n in e.around_main}
+    while any(e.named for e, _ in kept):
+        outside, pieces = 0, {}
+        for k, (e, t) in enumerate(kept):
+            shut = next((n for n in e.named if n not in opened), None)
+            if shut is None:
+                outside += len(t)
+            else:
+                piece = shut, id(e.within) if e.within and shut in e.within.named else k
+                pieces[piece] = pieces.get(piece, 0) + len(t)
+        longest = max(pieces, key=pieces.get, default=None)
+        if longest is None or pieces[longest] <= outside:
+            break
+        opened.add(longest[0])
+    kept = [(e, t) for e, t in kept if opened.issuperset(e.named)]
     article = any(e.article for e, _ in kept)
     return [(e, t) for e, t in kept if e.article == article]
 
@@ -174,7 +205,7 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", p
     references are decoded and white space inside a block is one space.  On pages
     with an article or main element only blocks inside count.  Navigation, footers,
     sidebars, adverts, notices, forms and comments are left out by element, role or
-    name, and so are template texts.  text is empty for null or empty pages and
+    name, unless an element so named holds the main text, and so are template texts.  text is empty for null or empty pages and
     where nothing remains.  Pages without a host share one.  Other columns are ignored.
     """
     own = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.coalesce(F.col(page), F.lit("")).alias("html")).withColumn("host", _host(F.col("url")))
