@@ -205,11 +205,14 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", p
     references are decoded and white space inside a block is one space.  On pages
     with an article or main element only blocks inside count.  Navigation, footers,
     sidebars, adverts, notices, forms and comments are left out by element, role or
-    name, unless an element so named holds the main text, and so are template texts.  text is empty for null or empty pages and
+    name, unless an element so named holds the main text, and so are template texts
+    outside of articles: inside, what pages share may be revisions of one text.  text is empty for null or empty pages and
     where nothing remains.  Pages without a host share one.  Other columns are ignored.
     """
     own = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.coalesce(F.col(page), F.lit("")).alias("html")).withColumn("host", _host(F.col("url")))
     complete = F.struct(~F.col("html").contains("</html>"), F.length("html"), F.xxhash64("html"))
+    read = stored(own.mapInArrow(_read, "page_id long, url string, host string, html string, text string"), "read-pages")
+    done, own = read.filter("text IS NOT NULL").select("page_id", "url", "text"), read.filter("text IS NULL").drop("text")
     references = stored(own.groupBy("host").agg(F.min_by("html", complete).alias("html")).mapInArrow(_outlines, "host string, outline string"), "references")
     slots = own.select("host", "html").join(references, "host").mapInArrow(_slots, "host string, page long, slot int, words long").distinct()
     sizes = slots.filter("slot = -2").groupBy("host").agg(F.count("*").alias("pages"))
@@ -217,13 +220,26 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", p
                 .filter((F.col("count") >= TEMPLATE_PAGES) & (F.col("count") >= TEMPLATE_SHARE * F.col("pages")))
                 .groupBy("host").agg(F.collect_list(F.struct("slot", "words")).alias("template")))
     wrappers = stored(references.join(template, "host", "left"), "wrappers")
-    return own.join(wrappers, "host").select("page_id", "url", "html", "outline", "template").mapInArrow(_texts, "page_id long, url string, text string")
+    return done.union(own.join(wrappers, "host").select("page_id", "url", "html", "outline", "template").mapInArrow(_texts, "page_id long, url string, text string"))
 
 
 def _host(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"://([^/?#]*)", 1)), F.lit(""))
 
 
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of pages with an article, or without any; the others keep their page for the wrapper."""
+    for batch in batches:
+        pages, texts = batch["html"].to_pylist(), []
+        for k, page in enumerate(pages):
+            found = content(parsed(page)[1])
+            texts.append("\n\n".join([t for _, t in found]) if not found or found[0][0].article else None)
+            if texts[k] is not None:
+                pages[k] = None
+        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], batch["host"], pa.array(pages, pa.string()), pa.array(texts, pa.string())],
+                                         ["page_id", "url", "host", "html", "text"])
+
+
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         outlines = [outline(parsed(p)[0]) for p in batch["html"].to_pylist()]
