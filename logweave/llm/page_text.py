@@ -1,10 +1,10 @@
 """Main text of web pages, with a wrapper induced for each host.
 
-Every page becomes a tree of its block elements.  One page of a host is its
-reference; simple tree matching aligns each other page's tree with it, so that
-blocks of different pages fall into the same slots.  A text that most pages of
-the host show in the same slot belongs to the template; what varies is
-content.  Counting over slots is an aggregation, so a host may have any number
+Every page becomes a tree of its block elements.  The most frequent trees of a
+host are its layouts; simple tree matching aligns each page's tree with its
+layout, so that blocks of different pages fall into the same slots.  A text that
+most pages of a layout show in the same slot belongs to the template; what
+varies is content.  Counting over slots is an aggregation, so a host may have any number
 of pages.
 """
 
@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from logweave.llm.storage import stored
 
-# A text is template if this share of a host's pages show it in one slot, copies of a page counting once.
+# A text is template if this share of a layout's pages show it in one slot, copies of a page counting once.
 TEMPLATE_SHARE = 0.6
 TEMPLATE_PAGES = 5
+# Besides a host's most frequent tree, those of this share of its pages are layouts of their own.
+LAYOUT_SHARE = 0.1
 DEEPEST = 60
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
@@ -210,17 +212,22 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", p
     where nothing remains.  Pages without a host share one.  Other columns are ignored.
     """
     own = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.coalesce(F.col(page), F.lit("")).alias("html")).withColumn("host", _host(F.col("url")))
-    complete = F.struct(~F.col("html").contains("</html>"), F.length("html"), F.xxhash64("html"))
-    read = stored(own.mapInArrow(_read, "page_id long, url string, host string, html string, text string"), "read-pages")
+    read = stored(own.mapInArrow(_read, "page_id long, url string, host string, html string, outline string, text string"), "read-pages")
     done, own = read.filter("text IS NOT NULL").select("page_id", "url", "text"), read.filter("text IS NULL").drop("text")
-    references = stored(own.groupBy("host").agg(F.min_by("html", complete).alias("html")).mapInArrow(_outlines, "host string, outline string"), "references")
-    slots = own.select("host", "html").join(references, "host").mapInArrow(_slots, "host string, page long, slot int, words long").distinct()
-    sizes = slots.filter("slot = -2").groupBy("host").agg(F.count("*").alias("pages"))
-    template = (slots.filter("slot >= 0").groupBy("host", "slot", "words").count().join(sizes, "host")
+    outlines = stored(own.groupBy("host", "outline").agg(F.count_distinct(F.xxhash64("html")).alias("pages")), "outlines")
+    rank = F.struct("pages", F.length("outline").alias("length"), "outline")
+    hosts = outlines.groupBy("host").agg(F.max(rank).alias("first"), F.sum("pages").alias("all_pages"))
+    frequent = (F.col("pages") >= TEMPLATE_PAGES) & (F.col("pages") >= LAYOUT_SHARE * F.col("all_pages"))
+    # At most 1 / LAYOUT_SHARE a host, the most frequent first.
+    layouts = stored(outlines.join(hosts, "host").filter(frequent | (F.col("outline") == F.col("first.outline"))).groupBy("host").agg(
+        F.transform(F.sort_array(F.collect_list(rank), asc=False), lambda o: o.outline).alias("layouts")), "layouts")
+    slots = own.select("host", "html", "outline").join(layouts, "host").mapInArrow(_slots, "host string, layout int, page long, slot int, words long").distinct()
+    sizes = slots.filter("slot = -2").groupBy("host", "layout").agg(F.count("*").alias("pages"))
+    template = (slots.filter("slot >= 0").groupBy("host", "layout", "slot", "words").count().join(sizes, ["host", "layout"])
                 .filter((F.col("count") >= TEMPLATE_PAGES) & (F.col("count") >= TEMPLATE_SHARE * F.col("pages")))
-                .groupBy("host").agg(F.collect_list(F.struct("slot", "words")).alias("template")))
-    wrappers = stored(references.join(template, "host", "left"), "wrappers")
-    return done.union(own.join(wrappers, "host").select("page_id", "url", "html", "outline", "template").mapInArrow(_texts, "page_id long, url string, text string"))
+                .groupBy("host").agg(F.collect_list(F.struct("layout", "slot", "words")).alias("template")))
+    wrappers = stored(layouts.join(template, "host", "left"), "wrappers")
+    return done.union(own.join(wrappers, "host").select("page_id", "url", "html", "outline", "layouts", "template").mapInArrow(_texts, "page_id long, url string, text string"))
 
 
 def _host(url: Column) -> Column:
@@ -230,27 +237,24 @@ def _host(url: Column) -> Column:
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of pages with an article, or without any; the others keep their page for the wrapper."""
     for batch in batches:
-        pages, texts = batch["html"].to_pylist(), []
+        pages, outlines, texts = batch["html"].to_pylist(), [], []
         for k, page in enumerate(pages):
-            found = content(parsed(page)[1])
+            tree, blocks = parsed(page)
+            found = content(blocks)
             texts.append("\n\n".join([t for _, t in found]) if not found or found[0][0].article else None)
+            outlines.append(outline(tree) if texts[k] is None else None)
             if texts[k] is not None:
                 pages[k] = None
-        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], batch["host"], pa.array(pages, pa.string()), pa.array(texts, pa.string())],
-                                         ["page_id", "url", "host", "html", "text"])
+        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], batch["host"], pa.array(pages, pa.string()), pa.array(outlines, pa.string()),
+                                          pa.array(texts, pa.string())], ["page_id", "url", "host", "html", "outline", "text"])
 
 
-def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        outlines = [outline(parsed(p)[0]) for p in batch["html"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["host"], pa.array(outlines, pa.string())], ["host", "outline"])
-
-
-def _content(page: str, reference: str) -> list[tuple[int, int, str]]:
-    """Slot, hash and text of the blocks that may be content."""
+def _content(page: str, own: str, layouts: list[str]) -> tuple[int, list[tuple[int, int, str]]]:
+    """The page's layout, the first if its own outline is none; and slot, hash and text of the blocks that may be content."""
+    layout = layouts.index(own) if own in layouts else 0
     tree, blocks = parsed(page)
-    align(tree, from_outline(reference))
-    return [(e.slot, _hash(t), t) for e, t in content(blocks)]
+    align(tree, from_outline(layouts[layout]))
+    return layout, [(e.slot, _hash(t), t) for e, t in content(blocks)]
 
 
 def _hash(text: str) -> int:
@@ -263,18 +267,19 @@ def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every page's texts by slot; slot -2 stands for the page itself."""
     for batch in batches:
         rows = []
-        for host, page, reference in zip(*(batch[c].to_pylist() for c in ("host", "html", "outline"))):
-            found = _content(page, reference)
+        for host, page, own, layouts in zip(*(batch[c].to_pylist() for c in ("host", "html", "outline", "layouts"))):
+            layout, found = _content(page, own, layouts)
             whole = _hash("\n".join([t for _, _, t in found]))
-            rows += [(host, whole, -2, 0), *((host, whole, slot, words) for slot, words, _ in found if slot >= 0)]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64(), pa.int32(), pa.int64()))],
-                                         ["host", "page", "slot", "words"])
+            rows += [(host, layout, whole, -2, 0), *((host, layout, whole, slot, words) for slot, words, _ in found if slot >= 0)]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int32(), pa.int64(), pa.int32(), pa.int64()))],
+                                         ["host", "layout", "page", "slot", "words"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for page, reference, template in zip(*(batch[c].to_pylist() for c in ("html", "outline", "template"))):
-            constant = {(t["slot"], t["words"]) for t in template or ()}
-            texts.append("\n\n".join([t for slot, words, t in _content(page, reference) if (slot, words) not in constant]))
+        for page, own, layouts, template in zip(*(batch[c].to_pylist() for c in ("html", "outline", "layouts", "template"))):
+            layout, found = _content(page, own, layouts)
+            constant = {(t["slot"], t["words"]) for t in template or () if t["layout"] == layout}
+            texts.append("\n\n".join([t for slot, words, t in found if (slot, words) not in constant]))
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
