@@ -41,23 +41,30 @@ class BoostedTrees:
         return 1 / (1 + F.exp(-2 * total))
 
 
-def fit(rows: DataFrame, label: str, features: list[str], precision: float, key: str, trees: int = 10, depth: int = 3) -> BoostedTrees:
+def chosen(key: str, share: Column | float) -> Column:
+    """Whether a row belongs to a sample of this share, by a hash of key; with a share of 1 or more all do."""
+    return F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < F.lit(share) * (1 << 30)
+
+
+def fit(rows: DataFrame, label: str, features: list[str], precision: float, key: str, trees: int = 10, depth: int = 3, weight: str | None = None) -> BoostedTrees:
     """Fit on four fifths of the rows, told apart by a hash of key, and calibrate on the rest.
 
     The threshold is the smallest score, in steps of 0.01, from which on at
     least `precision` of the held-out rows have label 1.  If all rows have one
-    label, the score is 1 or 0 throughout; without rows it is 0.
+    label, the score is 1 or 0 throughout; without rows it is 0.  weight names
+    the column saying how many rows each stands for, 1 if not given.
     """
     rows = stored(rows.select(F.col(label).cast("double").alias("label"), *[F.col(f).cast("double").alias(f) for f in features],
+                              (F.col(weight) if weight else F.lit(1.0)).cast("double").alias("weight"),
                               (F.pmod(F.xxhash64(key), F.lit(5)) == 0).alias("held_out")), "training-rows")
     seen = {r[0]: r[1] for r in rows.filter("NOT held_out").groupBy("label").count().collect()}
     if len(seen) < 2:
         return BoostedTrees(tuple(features), (20.0 if 1.0 in seen else -20.0,), (1.0,), 0.5)
     vectors = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip")
-    model = GBTClassifier(labelCol="label", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7, maxBins=64).fit(vectors.transform(rows.filter("NOT held_out")))
+    model = GBTClassifier(labelCol="label", weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7, maxBins=64).fit(vectors.transform(rows.filter("NOT held_out")))
     fitted = BoostedTrees(tuple(features), tuple(_read(t.toDebugString) for t in model.trees), tuple(model.treeWeights), 0.5)
     steps = (rows.filter("held_out").groupBy(F.floor(fitted.score(F.col) * 100).alias("step"))
-             .agg(F.sum("label").alias("hits"), F.count("*").alias("n")).orderBy(F.desc("step")).collect())
+             .agg(F.sum(F.col("label") * F.col("weight")).alias("hits"), F.sum("weight").alias("n")).orderBy(F.desc("step")).collect())
     hits = n = 0
     threshold = 1.0
     for step in steps:

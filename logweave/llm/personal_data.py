@@ -61,8 +61,9 @@ def find_spans(docs: DataFrame, model: BoostedTrees | None, text: str = "text")
 
 
 def fit_on(docs: DataFrame, text: str = "text", rows: int = FIT_ROWS, precision: float = 0.95) -> BoostedTrees:
-    """Fit the trees on the candidates of up to `rows` documents; a candidate that overlaps a base span counts as personal data."""
-    some = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).filter(F.col("text").rlike("[0-9@]")).limit(rows)
+    """Fit the trees on the candidates of about `rows` documents, chosen by a hash of the text; a candidate that overlaps a base span counts as personal data."""
+    some = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).filter(F.col("text").rlike("[0-9@]"))
+    some = some.filter(boosting.chosen("text", rows / max(some.count(), 1)))
     found = some.select(_base_spans(F.col("text")).alias("base"), _candidates(F.col("text")).alias("found"))
     each = found.select("base", F.explode("found").alias("c"))
     c = F.col("c")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm import boosting
 from logweave.llm.boosting import BoostedTrees
+from logweave.llm.storage import stored
 
 FEATURES = ["length", "host_length", "depth", "host_parts", "digit_share", "entropy", "parameters", "hyphens", "suffix_share", "suffix_count"]
 FIT_ROWS = 50_000
@@ -47,11 +48,16 @@ class UrlModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame, url: str = "url", label: str = "blocked", rows: int = FIT_ROWS, precision: float = 0.95) -> UrlModel:
-        """Fit on up to `rows` labelled URLs; rows without a label are left out."""
-        some = labelled.select(F.col(url).alias("url"), F.col(label).cast("int").alias("blocked")).filter("blocked IS NOT NULL").limit(rows)
+        """Fit on about `rows` URLs of each label, or all if there are fewer, chosen by a hash of the URL; rows without a label are left out."""
+        known = labelled.select(F.col(url).alias("url"), F.col(label).cast("int").alias("blocked")).filter("blocked IS NOT NULL")
+        counts = {r[0]: r[1] for r in known.groupBy("blocked").count().collect()}
+        share = F.lit(1.0)
+        for value, n in counts.items():
+            share = F.when(F.col("blocked") == value, min(1.0, rows / n)).otherwise(share)
+        some = stored(known.filter(boosting.chosen("url", share)).withColumn("weight", 1 / share), "labelled-urls")
         suffixes = some.groupBy(_suffix(url_parts(F.col("url"))[0]).alias("suffix")).agg(
-            F.avg("blocked").alias("suffix_share"), F.count("*").alias("suffix_count"))
-        trees = boosting.fit(_with_features(some, suffixes), "blocked", FEATURES, precision, "url")
+            (F.sum(F.col("blocked") * F.col("weight")) / F.sum("weight")).alias("suffix_share"), F.sum("weight").alias("suffix_count"))
+        trees = boosting.fit(_with_features(some, suffixes), "blocked", FEATURES, precision, "url", weight="weight")
         return cls(trees, suffixes)
 
     def score(self, urls: DataFrame) -> DataFrame:
