@@ -4,8 +4,9 @@ Two kinds of span are found.  Base spans follow a fixed format: e-mail and IP
 addresses, payment cards that pass the Luhn test, and phone numbers with a
 country code.  Looser patterns then propose candidates, such as numbers
 without a country code or addresses written "name at site dot com"; trees
-fitted on candidates that do and do not hold a base span score their form and
-the text before them, and those above a calibrated threshold are added.
+fitted on base spans rewritten in such forms, and on candidates whose form or
+context speaks against them, score each, and those above a calibrated threshold
+are added.
 
 Every text is handled within its own row by DataFrame expressions; nothing is
 shuffled.  Positions count code points from 0, the end excluded.
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm import boosting
 from logweave.llm.boosting import BoostedTrees
+from logweave.llm.storage import stored
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -36,7 +38,17 @@ PROPOSALS = {
 }
 CONTEXT_CHARS = 24
 CUES = r"(?i)(?:phone|call|tel|fax|mobile|mail|contact|reach|card|number)[^a-z]*$"
-FEATURES = ["length", "digits", "groups", "letters", "brackets", "plus", "cue", "luhn"]
+FEATURES = ["length", "digits", "groups", "letters", "brackets", "plus", "cue", "luhn", "spelled", "dated", "other"]
+
+# How base spans are written loosely: what to replace, in order, for each form.
+LOOSE = {
+    "email": ((("@", " at "), (r"\.", " dot ")), (("@", " (at) "), (r"\.", " (dot) ")), (("@", "[at]"), (r"\.", "[dot]")), (("@", " @ "), (r"\.", " . "))),
+    "phone": (((r"^\+(?:[0-9]{1,3}(?=[ (.-])|[17]|[0-9]{2})[ .-]*", ""),),),
+}
+# Signs that a candidate is something else: a date, time, address or plain number, or a word before it that names another use.
+DATED = r"^\(?(?:(?:19|20)[0-9]{2}[-/. ]?[01][0-9][-/. ]?[0-3][0-9](?:[^0-9].*|[0-9]{6})?|[0-9]{1,2}[-/.][0-9]{1,2}[-/.](?:19|20)[0-9]{2}.*|[0-9]+(?:\.[0-9]+){3,}|[0-9]+\.[0-9]+)$"
+OTHER = r"(?i)(?:\b(?:order|invoice|id|isbn|issn|version|page|year|sku|ticket|date|total|amount|serial|code|part|item)\b[^a-z0-9]*(?:no|number)?[^a-z0-9]*|[$€£#=_])$"
+SPELLED = r"(?i)@|[\[(]at[\])]| dot |[\[(]dot[\])]"
 
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 FIT_ROWS = 20_000
@@ -61,14 +73,31 @@ def find_spans(docs: DataFrame, model: BoostedTrees | None, text: str = "text")
 
 
 def fit_on(docs: DataFrame, text: str = "text", rows: int = FIT_ROWS, precision: float = 0.95) -> BoostedTrees:
-    """Fit the trees on the candidates of about `rows` documents, chosen by a hash of the text; a candidate that overlaps a base span counts as personal data."""
+    """Fit the trees on about `rows` documents, chosen by a hash of the text.
+
+    Base spans written loosely count as personal data, and candidates that fail
+    a test of form or context do not.  Candidates that pass are not learnt from:
+    nothing tells what they are.
+    """
     some = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).filter(F.col("text").rlike("[0-9@]"))
     some = some.filter(boosting.chosen("text", rows / max(some.count(), 1)))
-    found = some.select(_base_spans(F.col("text")).alias("base"), _candidates(F.col("text")).alias("found"))
-    each = found.select("base", F.explode("found").alias("c"))
+    body = F.col("text")
+    found = stored(some.select(
+        F.transform(_base_spans(body), lambda s: F.struct(
+            s.kind.alias("kind"), s.value.alias("value"), _before(body, s).alias("before"))).alias("base"),
+        F.filter(_candidates(body), lambda c: _fails(c) & ~_overlaps(c, _base_spans(body))).alias("failed")), "training-spans")
+    base = found.select(F.explode("base").alias("s")).select("s.*")
     c = F.col("c")
-    return boosting.fit(each.select(_overlaps(c, F.col("base")).alias("label"), "c.value", *[_feature(f, c).alias(f) for f in FEATURES]),
-                        "label", FEATURES, precision, "value")
+    each = found.select(F.lit(False).alias("label"), F.explode("failed").alias("c"))
+    for kind, forms in LOOSE.items():
+        for form in forms:
+            loose = F.col("value")
+            for old, new in form:
+                loose = F.regexp_replace(loose, old, new)
+            written = base.filter(F.col("kind") == KINDS.index(kind)).select(F.length("before").alias("at"), F.concat("before", loose).alias("text"))
+            each = each.union(written.select("at", F.explode(_candidates(F.col("text"))).alias("c")).filter(
+                (c.end > F.col("at")) & ~_fails(c)).select(F.lit(True), "c"))
+    return boosting.fit(each.select("label", "c.value", *[_feature(f, c).alias(f) for f in FEATURES]), "label", FEATURES, precision, "value")
 
 
 def redact(found: DataFrame, text: str = "text") -> DataFrame:
@@ -110,7 +139,18 @@ def _candidates(text: Column) -> Column:
     spans = F.concat(*[_matches(text, p, kind, cued[kind]) for kind, p in PROPOSALS.items()])
     return F.transform(spans, lambda s: F.struct(
         s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end"), s.value.alias("value"),
-        F.substring(text, F.greatest(s.start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(s.start, F.lit(CONTEXT_CHARS))).alias("before")))
+        _before(text, s).alias("before")))
+
+
+def _before(text: Column, span: Column) -> Column:
+    return F.substring(text, F.greatest(span.start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(span.start, F.lit(CONTEXT_CHARS)))
+
+
+def _fails(c: Column) -> Column:
+    """Whether form or context speak against a candidate: an address must have its @ or dots spelled out and end in letters."""
+    email = ~c.value.rlike(SPELLED) | ~c.value.rlike("[A-Za-z]{2,}$")
+    phone = c.value.rlike(DATED) | c.before.rlike(OTHER) | ~F.length(_digits(c.value)).between(7, 15)
+    return F.when(c.kind == KINDS.index("email"), email).otherwise(phone)
 
 
 def _matches(text: Column, pattern: str, kind: str, possible: Column) -> Column:
@@ -159,4 +199,7 @@ def _feature(name: str, c: Column) -> Column:
         "plus": lambda: c.before.rlike(r"\+$").cast("int"),
         "cue": lambda: c.before.rlike(CUES).cast("int"),
         "luhn": lambda: _is_card(_digits(value)).cast("int"),
+        "spelled": lambda: value.rlike(SPELLED).cast("int"),
+        "dated": lambda: value.rlike(DATED).cast("int"),
+        "other": lambda: c.before.rlike(OTHER).cast("int"),
     }[name]()

@@ -29,6 +29,17 @@ def test_personal_data_positions_and_redaction(documents):
     assert clean[2] is None and clean[3] == ""
 
 
+def test_personal_data_in_loose_forms(documents):
+    """Made-up addresses and numbers; the loose forms are as frequent as the exact ones."""
+    rows = []
+    for k in range(60):
+        rows += [f"Write to ann{k}@site{k}.com or call +1 555 010 {1000 + k}", f"Write to bob{k} at home{k} dot org", f"You can call 555 017 {2000 + k} today",
+                 f"Made on 2024-03-{10 + k % 20} 10:00", f"See order {7000000 + k * 977} of that day"]
+    docs = documents(*enumerate(rows))
+    found = {r.doc_id: r.text for r in personal_data.redact(personal_data.find_spans(docs, personal_data.fit_on(docs))).collect()}
+    assert [found[k] for k in range(5)] == ["Write to <EMAIL> or call <PHONE>", "Write to <EMAIL>", "You can call <PHONE> today", rows[3], rows[4]]
+
+
 def test_licenses(documents):
     rows = scan_licenses(documents((1, "The MIT License, mit license."), (2, "SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-2.0 WITH x"), (3, None))).collect()
     a, b, c = sorted(rows, key=lambda r: r.doc_id)
