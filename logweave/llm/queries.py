@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import cotraining, personal_data, url_filter
+from logweave.llm import cotraining, language, manifest, personal_data, url_filter
 from logweave.llm.decontamination import contamination
 from logweave.llm.licenses import scan_licenses
 from logweave.llm.near_text import near_duplicates
 from logweave.llm.near_vectors import near_vectors
 from logweave.llm.page_text import extract_text
+from logweave.llm.resampling import resample
 from logweave.llm.token_files import read_token_files, token_index, write_token_files
 from logweave.llm.word_bpe import encode_and_decode, vocabulary_json
 from logweave.session import run_folder
@@ -20,6 +21,9 @@ URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.exa
 # Words in host names by which the training URLs are labelled.
 BLOCKED_WORDS = ("casino", "pills", "bets", "adult", "spam", "ads-")
 DOCUMENT_END = 2
+# One document in five is kept from learning, or gets a changed text, by a checksum of its id.
+FOLDS = 5
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -86,3 +90,29 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the labelled ones."""
     docs = _table(spark, tables_dir, "documents")
     return cotraining.score_documents(docs, cotraining.fit_quality(docs, _table(spark, tables_dir, "labels")))
+
+
+def document_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of the documents that look most like the benchmark, by importance resampling."""
+    return resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def _in_first_fold() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learnt from the languages given for four fifths of them."""
+    docs = _table(spark, tables_dir, "documents")
+    model = language.fit_languages(docs.filter(~_in_first_fold()))
+    return language.identify_languages(docs.select("doc_id", F.coalesce(_in_first_fold(), F.lit(False)).alias("held_out"), "text"), model)
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prove every document against the manifest's root, a fifth of them after lower-casing their texts."""
+    docs = _table(spark, tables_dir, "documents")
+    leaf = manifest.leaf_digest(manifest.FIELDS)
+    changed = manifest.leaf_digest([F.translate("text", UPPER, LOWER) if c == "text" else c for c in manifest.FIELDS])
+    built = manifest.build_manifest(docs, leaf, keep=["doc_id", F.when(_in_first_fold(), changed).otherwise(leaf).alias("seen")])
+    proved = manifest.prove(built, built.leaves).withColumn("folded_root", manifest.folded_root(F.col("seen"), F.col("path")))
+    return proved.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))

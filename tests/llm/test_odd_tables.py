@@ -31,7 +31,8 @@ ROWS = {
 }
 QUERIES = [
     queries.embedding_duplicates, queries.document_personal_data, queries.page_verdicts, queries.document_licenses, queries.page_texts,
-    queries.document_contamination, queries.document_tokens, queries.document_token_files, queries.document_duplicates, queries.document_quality]
+    queries.document_contamination, queries.document_tokens, queries.document_token_files, queries.document_duplicates, queries.document_quality,
+    queries.document_sample, queries.document_languages, queries.document_manifest]
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +55,8 @@ def test_one_row_per_document_page_or_vector(spark, folders):
     found = {q.__name__: [r[0] for r in q(spark, folders["odd"]).collect()] for q in QUERIES}
     order = lambda ids: sorted(ids, key=lambda k: (k is not None, k))
     documents, pages = (order(r[0] for r in ROWS[t]) for t in ("documents", "pages"))
-    for name in ("document_personal_data", "document_licenses", "document_tokens", "document_token_files", "document_quality"):
+    for name in ("document_personal_data", "document_licenses", "document_tokens", "document_token_files", "document_quality",
+                 "document_sample", "document_languages", "document_manifest"):
         assert order(found[name]) == documents, name
     for name in ("page_verdicts", "page_texts"):
         assert order(found[name]) == pages, name
