@@ -96,12 +96,34 @@ def _metrics_in_one_pass(spark, tables: str):
                         .unionByName(lateness.sliding_metrics_with_lateness(judged)))
 
 
-def test_backlog_of_many_partition_files_is_judged_in_arrival_order(spark, data_root, scratch):
-    tables = tables_of(data_root, "sf0.01")
-    topic = _split_topic(tables, os.path.join(scratch, "topic"), 1200, ("topic", "partition", "offset"))
-    job = log_job.LogJobConfig(root=os.path.join(scratch, "job"), search=False, archive=False)
-    log_job.run_log_job(spark, topic, job)
+@pytest.mark.parametrize("files_per_batch", [1, 4, 1000])
+def test_batches_of_partition_files_are_judged_in_arrival_order(spark, data_root, scratch, files_per_batch):
+    """Each file holds rows of one partition, so partitions arrive far out of step."""
+    tables = tables_of(data_root, "sf0.001")
+    topic = _split_topic(tables, os.path.join(scratch, "topic"), 9, ("topic", "partition", "offset"))
+    job = log_job.LogJobConfig(root=os.path.join(scratch, "job"), files_per_batch=files_per_batch)
+    stops = {1: (2, 8), 4: (1,), 1000: (0,)}[files_per_batch]
+    log_job.run_with_restarts(spark, topic, job, stop_in_batches=stops)
     assert _same_metrics(_metric_rows(log_job.metrics_table(spark, job)), _metrics_in_one_pass(spark, tables))
+    columns = ["topic", "partition", "offset", "reason", "event_time_ms", "raw"]
+    dead, expected = (df.select(columns) for df in (log_job.dead_letter_table(spark, job), catalog.all_dead_letters(spark, tables)))
+    assert dead.exceptAll(expected).count() == 0 and expected.exceptAll(dead).count() == 0
+
+
+def test_backlog_that_arrives_in_two_runs(spark, data_root, scratch):
+    """Files that come later only add to the stores: every sampled row is counted or late, once."""
+    tables = tables_of(data_root, "sf0.001")
+    whole = _split_topic(tables, os.path.join(scratch, "whole"), 8, ("topic", "partition", "offset"))
+    topic = os.path.join(scratch, "topic")
+    os.makedirs(topic)
+    job = log_job.LogJobConfig(root=os.path.join(scratch, "job"), files_per_batch=1, search=False)
+    for names in (sorted(os.listdir(whole))[::2], sorted(os.listdir(whole))[1::2]):
+        for name in names:
+            os.link(os.path.join(whole, name), os.path.join(topic, name))
+        log_job.run_log_job(spark, topic, job)
+    counted = log_job.metrics_table(spark, job).filter("window_type = 'tumbling_1m'").agg(F.sum("count")).first()[0]
+    late = log_job.dead_letter_table(spark, job).filter("reason = 'late_event'").count()
+    assert counted + late == logs.sampled_logs(read_table(spark, tables, "log_topic")).count()
 
 
 def test_upsert_is_idempotent(spark, data_root):
