@@ -24,7 +24,7 @@ from logweave.session import materialize, run_folder
 from logweave.sources.tables import read_archive as _read_archive
 from logweave.sources.tables import read_metrics as _read_metrics
 from logweave.sources.tables import read_table, read_table_or_empty, table_path
-from logweave.streaming import collector, log_job, native
+from logweave.streaming import alert_stream, collector, log_job, native
 
 
 def _topic(spark, d):
@@ -411,6 +411,11 @@ def alert_states(spark, d):
     return alerts.alert_states(alerts.error_rate_breaches(_metrics_table(spark, d)))
 
 
+def watch_alerts(spark, d):
+    """Every change of a service's alert state, judged each minute by the metrics known by then."""
+    return alert_stream.watch_alerts(spark, table_path(d, "metric_emissions"), run_folder(spark, "alert-changes"))
+
+
 def alert_evaluation(spark, d):
     """The minutes where each service's alert fires or resolves."""
     return jobs.alert_evaluation(read_table(spark, d, "metric_emissions"))

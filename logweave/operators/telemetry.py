@@ -81,8 +81,8 @@ def health_snapshot(end_offsets: DataFrame, commits: DataFrame, counters: DataFr
                          ["consumer_lag", "total_messages", "ingest_rate"])
     latest_proc = _latest(processing_rate(counters), "job", as_of,
                           ["processing_rate", "records_processed"])
-    per_service = latest_metrics.agg(F.array_sort(F.collect_list(F.struct(
-        "service_name", "error_rate", "avg_latency_ms"))).alias("per_service"))
+    listed = F.array_sort(F.collect_list(F.struct("service_name", "error_rate", "avg_latency_ms")))
+    per_service = latest_metrics.agg(F.when(F.size(listed) > 0, listed).alias("per_service"))
     one_row = (per_service.withColumn("_k", F.lit(1))
                .join(lag_row.select("processing_lag_ms").withColumn("_k", F.lit(1)), "_k", "left"))
     out = (topics.withColumn("job", job_of_topic(F.col("topic")))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.operators.ingest import json_object
+
 
 def error_patterns(archive: DataFrame) -> DataFrame:
     """ERROR messages that differ only in their numbers, per service: volume, requests hit, first and last time.
@@ -36,7 +38,7 @@ def failure_factors(archive: DataFrame, from_ms: int | None = None, to_ms: int |
     if to_ms is not None:
         rows = rows.filter(F.col("event_time_ms") < to_ms)
     failed = rows.groupBy("correlation_id").agg(F.max((F.col("level") == "ERROR").cast("int")).alias("failed"))
-    extra = F.coalesce(F.map_entries(F.from_json("extra_json", "map<string,string>")),
+    extra = F.coalesce(F.map_entries(json_object(F.col("extra_json"))),
                        F.array().cast("array<struct<key:string,value:string>>"))
     fields = F.concat(
         F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).alias("value")) for c in ("region", "host", "endpoint")]),

@@ -75,9 +75,8 @@ def replay_dead_letters(dead: DataFrame, judged: DataFrame, path: str, level_ali
     aliases = LEVEL_ALIASES if level_aliases is None else level_aliases
     again = codec.decode_with(dead.select("topic", "partition", "offset", F.col("raw").alias("value"), F.col("reason").alias("first_reason")),
                               carry=("value", "first_reason")).withColumnRenamed("value", "raw")
-    level = F.col("level")
-    for wrong, right in aliases.items():
-        level = F.when(F.upper("level") == wrong, F.lit(right)).otherwise(level)
+    # Each level is looked up once, as it was: a replacement is never replaced again.
+    level = F.coalesce(*[F.when(F.upper("level") == wrong, F.lit(right)) for wrong, right in aliases.items()], F.col("level"))
     checked = materialize(logs.validate(again.withColumn("level", level)))
     carry = ("first_reason",)
     passed = logs.sample_debug(logs.enrich_logs(logs.to_log_rows(checked, carry), clock_ms, carry), carry=carry)

@@ -173,6 +173,8 @@ def test_health_snapshot_tolerates_missing_samples(spark):
     early = {r.topic: r for r in telemetry.health_snapshot(ends, commits, counters, latest, lag,
                                                            as_of=0).collect()}
     assert early["logs.cell7"].consumer_lag is None and early["logs.cell7"].ingest_rate is None
+    silent = telemetry.health_snapshot(ends, commits, counters, latest.limit(0), lag.limit(0)).collect()
+    assert {(r.per_service, r.processing_lag_ms) for r in silent} == {(None, None)}
 
 
 def test_snapshot_without_some_tables(spark, data_root, scratch):
