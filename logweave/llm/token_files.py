@@ -30,7 +30,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int,
     end_id alone.
     """
     ordered = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    (encode_and_decode(ordered, vocabulary, decode=False)
+    (encode_and_decode(ordered, vocabulary, decode=False, speculate=False)
      .select(F.monotonically_increasing_id().alias("row"), "doc_id", F.array_append("ids", F.lit(end_id)).alias("ids"))
      .write.option("orc.bloom.filter.columns", "doc_id").option("orc.stripe.size", STRIPE_BYTES).orc(path))
 

@@ -34,13 +34,14 @@ def vocabulary_json(folder: str | None = None) -> str:
         return f.read()
 
 
-def encode_and_decode(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text", decode: bool = True) -> DataFrame:
+def encode_and_decode(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text", decode: bool = True, speculate: bool = True) -> DataFrame:
     """One row per row of docs: doc_id, ids array<int>, decoded string.
 
     ids are those of the vocabulary's tokenizer without added special tokens;
     special tokens spelled out in a text keep their own ids.  decoded joins the
     tokens by single spaces, as this tokenizer has no decoder of its own; it is
-    left out with decode=False.  A null text counts as empty: no ids, and an
+    left out with decode=False.  With speculate=False every new word is merged
+    step by step, which gives the same ids.  A null text counts as empty: no ids, and an
     empty decoded text.  Repeated rows are encoded each; other columns are ignored.
     """
     # A worker keeps the broadcast dictionary from task to task, and in it the coder with all it has learnt.
@@ -48,7 +49,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = shared.value
-        coder = kept["coder"] = kept.get("coder") or WordCoder(kept["vocabulary"])
+        coder = kept["coder"] = kept.get("coder") or WordCoder(kept["vocabulary"], speculate)
         for batch in batches:
             for some in _by_size(batch):
                 ids = coder.encode([b.decode("utf-8", "replace") if b else "" for b in some["text"].to_pylist()])
@@ -87,12 +88,13 @@ class _Known(dict):
 class WordCoder:
     """Encodes texts with one vocabulary, given as its tokenizer file's text."""
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, speculate: bool = True):
         import regex
         from tokenizers import Regex, Tokenizer
         from tokenizers.models import BPE
         from tokenizers.pre_tokenizers import Split
 
+        self.speculate = speculate
         spec = json.loads(vocabulary)
         self.token_ids: dict[str, int] = spec["model"]["vocab"]
         self.end: str = spec["model"]["end_of_word_suffix"]
@@ -129,6 +131,12 @@ class WordCoder:
         self.flat, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def _words(self, text: str) -> list[str]:
+        if text.isascii():
+            # Most pieces are a plain word, or one with a mark or digit after it.
+            if text.isalpha():
+                return [text.lower()]
+            if text[:-1].isalpha() and not text[-1:].isalpha():
+                return [text[:-1].lower(), text[-1]]
         if "<|" in text:
             parts = self.split_special(text)
             if len(parts) > 1:
@@ -172,6 +180,8 @@ class WordCoder:
 
     def _encoded(self, words: list[str]) -> list[list[int]]:
         spelled = [w if w.isascii() and w.isprintable() else w.encode().decode("latin-1").translate(self.letters) for w in words]
+        if not self.speculate:
+            return [[t.id for t in self.merge_word(w)] for w in spelled]
         guess = [self._longest_match(w) for w in spelled]
         flat = np.array([i for ids in guess for i in ids], np.int64)
         word = np.repeat(np.arange(len(guess)), [len(ids) for ids in guess])
