@@ -4,8 +4,8 @@ Every page becomes a tree of its block elements.  The most frequent trees of a
 host are its layouts; simple tree matching aligns each page's tree with its
 layout, so that blocks of different pages fall into the same slots.  A text that
 most pages of a layout show in the same slot belongs to the template; what
-varies is content.  Counting over slots is an aggregation, so a host may have any number
-of pages.
+varies is content.  Element names and roles are further signs.  Counting over
+slots is an aggregation, so a host may have any number of pages.
 """
 
 from __future__ import annotations
@@ -26,14 +26,15 @@ TEMPLATE_SHARE = 0.6
 TEMPLATE_PAGES = 5
 # Besides a host's most frequent tree, those of this share of its pages are layouts of their own.
 LAYOUT_SHARE = 0.1
-DEEPEST = 60
+# Inside an article, pages that share at least this much of their text are taken for revisions of it, and keep it all.
+REVISION_SHARE = 0.5
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style noscript template textarea title svg math iframe object".split())
-LEFT_OUT = frozenset("nav footer aside form button select dialog menu head".split())
-ROLES = frozenset("navigation banner contentinfo complementary search alert dialog form".split())
+LEFT_OUT = frozenset("nav footer aside button select dialog menu head".split())
+ROLES = frozenset("navigation banner contentinfo complementary search alert dialog".split())
 NAMES = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|menu|nav\w*|breadcrumbs?|cookies?|consent|notices?|pop-?up|modal|"
     r"comments?|replies|share|social|related|newsletter|subscribe|footer|masthead|site-?header|page-?header)(?:$|[^a-z])")
@@ -55,13 +56,36 @@ class Element:
     # The innermost article around it.
     within: Element | None = None
     children: list[Element] = field(default_factory=list)
+    place: Place | None = None
+
+
+@dataclass(eq=False)
+class Place:
+    """A place in a page's outline: what equal elements side by side, such as the rows of a table, have in common."""
+    label: str
+    shape: int
+    children: dict[int, Place] = field(default_factory=dict)
+    size: int = 1
+    number: int = 0
     slot: int = -1
 
 
-def parsed(page: str) -> tuple[Element, list[tuple[Element, str]]]:
-    """The tree of block elements, and the text blocks with the element each stands in."""
-    root = Element("")
-    stack, tags, blocks, text, at, number = [root], [""], [], [], 0, 0
+def parsed(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
+    """The block elements, parents first, and the text blocks with the element each stands in."""
+    stack, tags, blocks, text, at, number = [Element("")], [""], [], [], 0, 0
+    elements = stack[:]
+    # Where in the stack the open elements of each tag are.
+    places: dict[str, list[int]] = {"": [0]}
+    # Nothing after the last closing bracket can be a tag.
+    end_of_tags = page.rfind(">") + 1
+
+    def close(size: int) -> None:
+        for tag in tags[size:]:
+            places[tag].pop()
+        del tags[size:], stack[size:]
+
+    def innermost(kinds: tuple[str, ...]) -> int:
+        return max((places[k][-1] for k in kinds if places.get(k)), default=0)
 
     def close_block() -> None:
         words = " ".join(html.unescape("".join(text)).split())
@@ -69,9 +93,11 @@ def parsed(page: str) -> tuple[Element, list[tuple[Element, str]]]:
             blocks.append((stack[-1], words))
         text.clear()
 
-    while m := _TOKEN.search(page, at):
+    while m := _TOKEN.search(page, at, end_of_tags):
         text.append(page[at : m.start()])
         at = m.end()
+        if at == end_of_tags and m[0].startswith("<!--") and not m[0].endswith("-->"):
+            at = len(page)
         if not m[2]:
             continue
         tag = m[2].lower()
@@ -83,44 +109,44 @@ def parsed(page: str) -> tuple[Element, list[tuple[Element, str]]]:
         elif tag in INLINE:
             continue
         elif m[1]:
-            if tag in tags:
+            if places.get(tag):
                 close_block()
-                while tags.pop() != tag:
-                    stack.pop()
-                stack.pop()
+                close(places[tag][-1])
         else:
             close_block()
             # Some end tags may be missing: a new block ends a paragraph, a new item the one before it.
-            stop = next((k for k in range(len(tags) - 1, -1, -1) if tags[k] in ENDS.get(tag, ())), 0)
-            own = next((k for k in range(len(tags) - 1, stop, -1) if tags[k] == tag), 0) if tag in ENDS and tag != "p" else 0
-            if own or tags[-1] == "p":
-                cut = own or len(tags) - 1
-                del tags[cut:], stack[cut:]
+            own = innermost((tag,)) if tag in ENDS and tag != "p" else 0
+            if own > innermost(ENDS.get(tag, ())):
+                close(own)
+            elif tags[-1] == "p":
+                close(len(tags) - 1)
             if tag not in VOID:
                 names = {k.lower(): (a or b or c).lower() for k, a, b, c in _NAMED.findall(m[3])}
                 above = stack[-1]
-                element = Element(tag + "." + names.get("class", ""), above.left_out, above.article or tag in ("article", "main"),
+                element = Element(tag + "." + re.sub("[0-9()]+", "", names.get("class", "")), above.left_out, above.article or tag in ("article", "main"),
                                   above.named, above.named if tag == "main" else above.around_main, above.within)
                 named = names.get("class", "") + " " + names.get("id", "")
                 element.left_out |= (tag in LEFT_OUT or names.get("role") in ROLES or tag == "header" and not above.article)
                 if tag in ("article", "main"):
                     element.within = element
-                elif tag not in ("html", "body") and NAMES.search(named):
+                elif tag == "form" or names.get("role") == "form" or tag not in ("html", "body") and NAMES.search(named):
                     number += 1
                     element.named += (number,)
                 above.children.append(element)
+                elements.append(element)
+                places.setdefault(tag, []).append(len(stack))
                 stack.append(element)
                 tags.append(tag)
     text.append(page[at:])
     close_block()
-    return root, blocks
+    return elements, blocks
 
 
 def content(blocks: list[tuple[Element, str]]) -> list[tuple[Element, str]]:
     """The blocks that are not left out; only those in articles if any of them is.
 
     A name such as "has-sidebar" may also stand on an element around the whole
-    text.  So a named element is opened, and only named ones inside it stay
+    text, and so may a form.  So such an element is opened, and only named ones inside it stay
     shut, if it holds the main element, or an article or block longer than all
     text outside of shut elements.
     """
@@ -144,60 +170,120 @@ def content(blocks: list[tuple[Element, str]]) -> list[tuple[Element, str]]:
     return [(e, t) for e, t in kept if e.article == article]
 
 
-def outline(element: Element, depth: int = 0) -> str:
-    """The tree's labels in brackets; of equal neighbours only the first stays."""
-    inner = [outline(c, depth + 1) for c in element.children] if depth < DEEPEST else []
-    return re.sub(r"[()]", "", element.label) + "(" + "".join(a for a, b in zip(inner, [None, *inner]) if a != b) + ")"
-
+def outline(elements: list[Element], shapes: dict) -> tuple[Place, str]:
+    """The tree of places of all elements (parents first), and that tree as labels in brackets.
 
-def from_outline(text: str) -> Element:
-    root = Element("")
-    stack, slot = [root], 0
+    shapes numbers trees: two with the same number are equal, repeated
+    children counted once.
+    """
+    shape = {}
+    for e in reversed(elements):
+        own = tuple(dict.fromkeys(shape[id(c)] for c in e.children))
+        shape[id(e)] = shapes.setdefault((e.label, own), len(shapes))
+    root = elements[0].place = Place(elements[0].label, shape[id(elements[0])])
+    for e in elements:
+        for c in e.children:
+            k = shape[id(c)]
+            c.place = e.place.children.get(k) or e.place.children.setdefault(k, Place(c.label, k))
+    text, order, waiting = [], [], [root]
+    while waiting:
+        place = waiting.pop()
+        if place is None:
+            text.append(")")
+            continue
+        place.number = len(order)
+        order.append(place)
+        text.append(place.label + "(")
+        waiting += [None, *reversed(place.children.values())]
+    for place in reversed(order):
+        place.size = 1 + sum(c.size for c in place.children.values())
+    return root, "".join(text)
+
+
+def from_outline(text: str) -> list[Element]:
+    """The elements that give this outline."""
+    elements, stack = [], []
     for label, bracket in re.findall(r"([^()]*)([()])", text):
         if bracket == ")":
             stack.pop()
         else:
-            element = Element(label, slot=slot)
-            slot += 1
-            stack[-1].children.append(element)
+            element = Element(label)
+            elements.append(element)
+            if stack:
+                stack[-1].children.append(element)
             stack.append(element)
-    return root.children[0]
+    return elements
 
 
-def align(page: Element, reference: Element, depth: int = 0) -> None:
-    """Simple tree matching: give the elements of page the slots of their partners in reference.
+def align(page: Place, layout: Place) -> None:
+    """Simple tree matching: give the places of a page the numbers of their partners in the layout as slots.
 
-    Two trees match if their roots do, by as many elements as the best ordered
-    matching of their children has.  Equal neighbours on the page may share a
-    partner, as an outline keeps only one of them.
+    Two trees match if their roots do, by as many places as the best ordered
+    matching of their children has.
     """
-    page.slot = reference.slot
-    ours, theirs = page.children, reference.children
-    size, best = _best_matching(ours, theirs, depth)
-    i = j = 0
-    while i < len(ours) and j < len(theirs):
-        if size[i][j] and best[i][j] == size[i][j] + best[i + 1][j]:
-            align(ours[i], theirs[j], depth + 1)
-            i += 1
-        elif best[i][j] == best[i + 1][j]:
-            i += 1
+    sizes: dict[tuple[int, int], int] = {}
+    waiting = [(page, layout)]
+    while waiting:
+        a, b = waiting.pop()
+        a.slot = b.number
+        if a.shape == b.shape:
+            waiting += zip(a.children.values(), b.children.values())
         else:
-            j += 1
-
-
-def matching(a: Element, b: Element, depth: int = 0) -> int:
-    """The number of elements that match in two trees."""
-    return 0 if a.label != b.label else 1 + _best_matching(a.children, b.children, depth)[1][0][0]
-
-
-def _best_matching(ours: list[Element], theirs: list[Element], depth: int) -> tuple[list[list[int]], list[list[int]]]:
-    """For each pair of children how much matches, and for each pair of tails the best sum."""
-    size = [[matching(a, b, depth + 1) if depth < DEEPEST else 0 for b in theirs] for a in ours]
-    best = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
-    for i in range(len(ours) - 1, -1, -1):
-        for j in range(len(theirs) - 1, -1, -1):
-            best[i][j] = max(best[i + 1][j], best[i][j + 1], size[i][j] and size[i][j] + best[i + 1][j])
-    return size, best
+            for x, y in _unlike(a, b)[1]:
+                _measure(x, y, sizes)
+            waiting += _partners(a, b, sizes)[1]
+
+
+def _measure(a: Place, b: Place, sizes: dict[tuple[int, int], int]) -> None:
+    """Note by how many places two trees with equal roots match, each distinct pair of subtrees once."""
+    waiting = [(a, b)]
+    while waiting:
+        a, b = waiting[-1]
+        inner = [(x, y) for x, y in _unlike(a, b)[1] if (x.shape, y.shape) not in sizes] if a.shape != b.shape and (a.shape, b.shape) not in sizes else []
+        if inner:
+            waiting += inner
+            continue
+        waiting.pop()
+        if (a.shape, b.shape) not in sizes:
+            sizes[a.shape, b.shape] = a.size if a.shape == b.shape else 1 + _partners(a, b, sizes)[0]
+
+
+def _unlike(a: Place, b: Place) -> tuple[tuple[int, int], list[tuple[Place, Place]]]:
+    """How many children are equal at the start and at the end, and the pairs with equal roots among the others."""
+    ours, theirs = list(a.children.values()), list(b.children.values())
+    most = min(len(ours), len(theirs))
+    start = next((k for k in range(most) if ours[k].shape != theirs[k].shape), most)
+    end = next((k for k in range(most - start) if ours[-1 - k].shape != theirs[-1 - k].shape), most - start)
+    same: dict[str, list[Place]] = {}
+    for y in theirs[start : len(theirs) - end]:
+        same.setdefault(y.label, []).append(y)
+    return (start, end), [(x, y) for x in ours[start : len(ours) - end] for y in same.get(x.label, ())]
+
+
+def _partners(a: Place, b: Place, sizes: dict[tuple[int, int], int]) -> tuple[int, list[tuple[Place, Place]]]:
+    """The best ordered matching of the children of two places: its size and its pairs."""
+    ours, theirs = list(a.children.values()), list(b.children.values())
+    (start, end), _ = _unlike(a, b)
+    pairs = [*zip(ours[:start], theirs[:start]), *zip(ours[len(ours) - end :], theirs[len(theirs) - end :])]
+    total = sum(x.size for x, _ in pairs)
+    ours, theirs = ours[start : len(ours) - end], theirs[start : len(theirs) - end]
+    if ours and theirs:
+        size = [[sizes.get((x.shape, y.shape), 0) if x.label == y.label else 0 for y in theirs] for x in ours]
+        best = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
+        for i in range(len(ours) - 1, -1, -1):
+            for j in range(len(theirs) - 1, -1, -1):
+                best[i][j] = max(best[i + 1][j], best[i][j + 1], size[i][j] and size[i][j] + best[i + 1][j + 1])
+        total += best[0][0]
+        i = j = 0
+        while i < len(ours) and j < len(theirs):
+            if size[i][j] and best[i][j] == size[i][j] + best[i + 1][j + 1]:
+                pairs.append((ours[i], theirs[j]))
+                i, j = i + 1, j + 1
+            elif best[i][j] == best[i + 1][j]:
+                i += 1
+            else:
+                j += 1
+    return total, pairs
 
 
 def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
@@ -207,79 +293,71 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", p
     references are decoded and white space inside a block is one space.  On pages
     with an article or main element only blocks inside count.  Navigation, footers,
     sidebars, adverts, notices, forms and comments are left out by element, role or
-    name, unless an element so named holds the main text, and so are template texts
-    outside of articles: inside, what pages share may be revisions of one text.  text is empty for null or empty pages and
-    where nothing remains.  Pages without a host share one.  Other columns are ignored.
+    name, unless an element so named holds the main text, and so are template texts,
+    except in articles that share most of their text: those are revisions.  text is
+    empty for null or empty pages and where nothing remains.  Pages without a host
+    share one.  Other columns are ignored.
     """
     own = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.coalesce(F.col(page), F.lit("")).alias("html")).withColumn("host", _host(F.col("url")))
-    read = stored(own.mapInArrow(_read, "page_id long, url string, host string, html string, outline string, text string"), "read-pages")
-    done, own = read.filter("text IS NOT NULL").select("page_id", "url", "text"), read.filter("text IS NULL").drop("text")
-    outlines = stored(own.groupBy("host", "outline").agg(F.count_distinct(F.xxhash64("html")).alias("pages")), "outlines")
+    outlines = stored(own.select("host", "html").mapInArrow(_outlines, "host string, outline string, page long").groupBy("host", "outline").agg(F.count_distinct("page").alias("pages")), "outlines")
     rank = F.struct("pages", F.length("outline").alias("length"), "outline")
     hosts = outlines.groupBy("host").agg(F.max(rank).alias("first"), F.sum("pages").alias("all_pages"))
     frequent = (F.col("pages") >= TEMPLATE_PAGES) & (F.col("pages") >= LAYOUT_SHARE * F.col("all_pages"))
     # At most 1 / LAYOUT_SHARE a host, the most frequent first.
-    layouts = stored(outlines.join(hosts, "host").filter(frequent | (F.col("outline") == F.col("first.outline"))).groupBy("host").agg(
-        F.transform(F.sort_array(F.collect_list(rank), asc=False), lambda o: o.outline).alias("layouts")), "layouts")
-    slots = own.select("host", "html", "outline").join(layouts, "host").mapInArrow(_slots, "host string, layout int, page long, slot int, words long").distinct()
-    sizes = slots.filter("slot = -2").groupBy("host", "layout").agg(F.count("*").alias("pages"))
-    template = (slots.filter("slot >= 0").groupBy("host", "layout", "slot", "words").count().join(sizes, ["host", "layout"])
-                .filter((F.col("count") >= TEMPLATE_PAGES) & (F.col("count") >= TEMPLATE_SHARE * F.col("pages")))
-                .groupBy("host").agg(F.collect_list(F.struct("layout", "slot", "words")).alias("template")))
-    wrappers = stored(layouts.join(template, "host", "left"), "wrappers")
-    return done.union(own.join(wrappers, "host").select("page_id", "url", "html", "outline", "layouts", "template").mapInArrow(_texts, "page_id long, url string, text string"))
+    layouts = outlines.join(hosts, "host").filter(frequent | (F.col("outline") == F.col("first.outline"))).groupBy("host").agg(
+        F.transform(F.sort_array(F.collect_list(rank), asc=False), lambda o: o.outline).alias("layouts"))
+    aligned = stored(own.join(stored(layouts, "layouts"), "host").mapInArrow(_aligned, ALIGNED), "aligned-pages")
+    places = aligned.select("host", "layout", "page", F.explode(F.array_distinct(F.arrays_zip("slots", "words"))).alias("p")).filter("p.slots >= 0")
+    sizes = aligned.groupBy("host", "layout").agg(F.count_distinct("page").alias("pages"))
+    constant = (places.groupBy("host", "layout", "p").agg(F.count_distinct("page").alias("count")).join(sizes, ["host", "layout"])
+                .filter((F.col("count") >= TEMPLATE_PAGES) & (F.col("count") >= TEMPLATE_SHARE * F.col("pages"))))
+    # A page has few blocks more than a layout's template, so the lists stay short.
+    template = stored(constant.groupBy("host", "layout").agg(F.collect_list("p").alias("template")), "templates")
+    blocks = F.arrays_zip("slots", "words", "texts")
+    varying = F.filter(blocks, lambda b: ~F.array_contains("template", F.struct(b.slots.alias("slots"), b.words.alias("words"))))
+    length = lambda bs: F.aggregate(bs, F.lit(0).cast("long"), lambda n, b: n + F.length(b.texts))
+    revision = F.col("article") & (length(varying) <= (1 - REVISION_SHARE) * length(blocks))
+    kept = F.when(F.col("template").isNull() | revision, F.col("texts")).otherwise(varying.texts)
+    return aligned.join(template, ["host", "layout"], "left").select("page_id", "url", F.array_join(kept, "\n\n").alias("text"))
+
+
+ALIGNED = "page_id long, url string, host string, layout int, page long, article boolean, slots array<int>, words array<long>, texts array<string>"
 
 
 def _host(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"://([^/?#]*)", 1)), F.lit(""))
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of pages with an article, or without any; the others keep their page for the wrapper."""
-    for batch in batches:
-        pages, outlines, texts = batch["html"].to_pylist(), [], []
-        for k, page in enumerate(pages):
-            tree, blocks = parsed(page)
-            found = content(blocks)
-            texts.append("\n\n".join([t for _, t in found]) if not found or found[0][0].article else None)
-            outlines.append(outline(tree) if texts[k] is None else None)
-            if texts[k] is not None:
-                pages[k] = None
-        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], batch["host"], pa.array(pages, pa.string()), pa.array(outlines, pa.string()),
-                                          pa.array(texts, pa.string())], ["page_id", "url", "host", "html", "outline", "text"])
-
-
-def _content(page: str, own: str, layouts: list[str]) -> tuple[int, list[tuple[int, int, str]]]:
-    """The page's layout, the first if its own outline is none; and slot, hash and text of the blocks that may be content."""
-    layout = layouts.index(own) if own in layouts else 0
-    tree, blocks = parsed(page)
-    align(tree, from_outline(layouts[layout]))
-    return layout, [(e.slot, _hash(t), t) for e, t in content(blocks)]
-
-
 def _hash(text: str) -> int:
     import xxhash
 
     return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
-def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every page's texts by slot; slot -2 stands for the page itself."""
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every page's outline and a hash of the page."""
     for batch in batches:
-        rows = []
-        for host, page, own, layouts in zip(*(batch[c].to_pylist() for c in ("host", "html", "outline", "layouts"))):
-            layout, found = _content(page, own, layouts)
-            whole = _hash("\n".join([t for _, _, t in found]))
-            rows += [(host, layout, whole, -2, 0), *((host, layout, whole, slot, words) for slot, words, _ in found if slot >= 0)]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int32(), pa.int64(), pa.int32(), pa.int64()))],
-                                         ["host", "layout", "page", "slot", "words"])
+        pages = batch["html"].to_pylist()
+        yield pa.RecordBatch.from_arrays([batch["host"], pa.array([outline(parsed(p)[0], {})[1] for p in pages], pa.string()), pa.array(map(_hash, pages), pa.int64())],
+                                         ["host", "outline", "page"])
+
 
+def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks of every page that may be content, with their slots in the page's layout and a hash of each text.
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A page whose own outline is no layout is aligned with the first one.
+    """
     for batch in batches:
-        texts = []
-        for page, own, layouts, template in zip(*(batch[c].to_pylist() for c in ("html", "outline", "layouts", "template"))):
-            layout, found = _content(page, own, layouts)
-            constant = {(t["slot"], t["words"]) for t in template or () if t["layout"] == layout}
-            texts.append("\n\n".join([t for slot, words, t in found if (slot, words) not in constant]))
-        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
+        rows = []
+        for page, layouts in zip(batch["html"].to_pylist(), batch["layouts"].to_pylist()):
+            elements, blocks = parsed(page)
+            shapes: dict = {}
+            root, own = outline(elements, shapes)
+            layout = layouts.index(own) if own in layouts else 0
+            align(root, root if own == layouts[layout] else outline(from_outline(layouts[layout]), shapes)[0])
+            found = content(blocks)
+            texts = [t for _, t in found]
+            rows.append((layout, _hash("\n".join(texts)), bool(found) and found[0][0].article, [e.place.slot for e, _ in found], [_hash(t) for t in texts], texts))
+        types = (pa.int32(), pa.int64(), pa.bool_(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.string()))
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types]
+        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], batch["host"], *columns], ["page_id", "url", "host", "layout", "page", "article", "slots", "words", "texts"])
