@@ -195,7 +195,7 @@ def count_logs(spark, d):
 
 def upsert_log_store(spark, d):
     """The log store after indexing every sampled log, written by event day and read back."""
-    docs = logstore.upsert_log_store(logstore.to_search_docs(_sampled(spark, d), spark))
+    docs = logstore.upsert_log_store(logstore.to_search_docs(_sampled(spark, d, carry=("arrival_ts",)), spark))
     folder = run_folder(spark, "log-store")
     docs.write.partitionBy("day").parquet(folder)
     # With its schema declared, a store without any document reads as an empty table.

@@ -260,18 +260,25 @@ FROM best ORDER BY b[1] DESC, correlation_id DESC LIMIT 100
 
 
 def to_search_docs(sampled: DataFrame, spark: SparkSession) -> DataFrame:
-    """Search documents of sampled logs: id, UTC event day (index name) and the document fields."""
+    """Search documents of sampled logs: id, UTC event day (index name) and the document fields.
+
+    Logs with arrival_ts also get their place in the arrival order.
+    """
+    place = ["arrival_ts", "topic", "partition", "offset"]
     return sampled.select(
         "doc_id", C.day_name("event_time_ms", spark).alias("day"), "timestamp", "event_time_ms",
         "service_name", "level", "correlation_id", "message", "status_code", "status_class",
         "latency_ms", "region", "endpoint", "user_id", "host", "processing_ts_ms",
-        F.when(F.size("extra") > 0, F.col("extra")).alias("extra"))
+        F.when(F.size("extra") > 0, F.col("extra")).alias("extra"),
+        *([F.struct(*place).alias("arrival")] if place[0] in sampled.columns else []))
 
 
 def upsert_log_store(docs: DataFrame) -> DataFrame:
-    """One document per id; among repeats the newest processing time wins (a later write overwrites)."""
-    newest = Window.partitionBy("doc_id").orderBy(F.col("processing_ts_ms").desc())
-    return docs.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn")
+    """One document per id; among repeats the newest processing time wins, then the latest arrival (a later write overwrites)."""
+    order = [F.col(c).desc() for c in ("processing_ts_ms", "arrival") if c in docs.columns]
+    newest = Window.partitionBy("doc_id").orderBy(*order)
+    return docs.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn", "arrival")
+
 
 TRACE_SUMMARY_SQL = f"""
 SELECT correlation_id, count(*)::BIGINT AS span_count,

@@ -108,6 +108,14 @@ def test_batches_of_partition_files_are_judged_in_arrival_order(spark, data_root
     columns = ["topic", "partition", "offset", "reason", "event_time_ms", "raw"]
     dead, expected = (df.select(columns) for df in (log_job.dead_letter_table(spark, job), catalog.all_dead_letters(spark, tables)))
     assert dead.exceptAll(expected).count() == 0 and expected.exceptAll(dead).count() == 0
+    # Of repeated documents the last to arrive stays, however the topic is cut.
+    stored = log_job.log_store_table(spark, job).drop("processing_ts_ms")
+    once = catalog.upsert_log_store(spark, tables).select(*stored.columns)
+    assert _documents(stored) == _documents(once)
+
+
+def _documents(df):
+    return sorted(map(repr, df.collect()))
 
 
 def test_backlog_that_arrives_in_two_runs(spark, data_root, scratch):
