@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators import (alerts, archive_reports, codec, ingest, lateness, loadgen, logs,
                                 logstore, metrics, metrics_store, telemetry, topic_health, traces, triage)
-from logweave.plans import jobs, repair
+from logweave.plans import jobs, repair, request_index
 from logweave.session import materialize, run_folder
 from logweave.sources.tables import read_archive as _read_archive
 from logweave.sources.tables import read_metrics as _read_metrics
@@ -296,14 +296,14 @@ def to_ndjson_logs(spark, d):
 
 def filter_logs(spark, d):
     """Log-store documents of payments errors with a 5xx status (a keyword filter)."""
-    return logstore.filter_logs(_store(spark, d),
-                                equal={"service_name": ["payments"], "level": ["ERROR"]},
-                                status_code=(500, 599))
+    return logstore.filter_archive(_archive(spark, d),
+                                   equal={"service_name": ["payments"], "level": ["ERROR"]},
+                                   status_code=(500, 599))
 
 
 def search_messages(spark, d):
     """Log-store documents whose message has the word 'timeout' or 'declined'."""
-    return logstore.search_messages(_store(spark, d), words=["timeout", "declined"], mode="any")
+    return logstore.search_archive(_archive(spark, d), words=["timeout", "declined"], mode="any")
 
 
 def trace_request(spark, d):
@@ -316,9 +316,14 @@ def trace_archive(spark, d):
     return logstore.trace_archive(_archive(spark, d), _busiest_request(spark, d))
 
 
+def index_requests(spark, d):
+    """Index which hour folders of the archive hold each request's logs, and return the index."""
+    return request_index.index_requests(_archive(spark, d), run_folder(spark, "request-index"))
+
+
 def tail_logs(spark, d):
     """The 30 newest documents of the log store."""
-    return logstore.tail_logs(_store(spark, d))
+    return logstore.tail_archive(_archive(spark, d))
 
 
 def trace_summary(spark, d):

@@ -7,14 +7,17 @@ processing time, then the greatest remaining values in column order.  The
 dedup is a ``row_number() == 1`` filter, which Spark runs as a partial
 group-limit before the shuffle, so repeated copies are dropped map-side.
 
-Lookups of one request filter on a correlation-id prefix first: that
-predicate reaches the Parquet scan, and it keeps every row that can share a
-document id with the request, so the dedup after it stays exact.
+Questions about part of the store filter the archive before the dedup.  Such a
+filter must keep every copy of a document it keeps one of.  That holds for
+conditions on what the id is made of: the event time, the message, and the
+correlation id and service read as one text.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,9 +50,14 @@ def log_store(archive: DataFrame) -> DataFrame:
 
 
 def store_for_request(archive: DataFrame, correlation_id: str) -> DataFrame:
-    """The documents of one request; the prefix filter is pushed to the scan."""
-    candidates = archive.filter(F.col("correlation_id").startswith(correlation_id))
-    return log_store(candidates).filter(F.col("correlation_id") == correlation_id)
+    """The documents of one request; a filter on its id is pushed to the scan.
+
+    Ids join correlation id and service by a colon, so a document may also come
+    from a shorter correlation id that ends at a colon of this one.
+    """
+    shorter = [correlation_id[:k] for k, c in enumerate(correlation_id) if c == ":"]
+    own = F.col("correlation_id")
+    return log_store(archive.filter(own.startswith(correlation_id) | own.isin(shorter))).filter(F.col("correlation_id") == correlation_id)
 
 
 def _ranged(c: str, bounds) -> Column:
@@ -84,6 +92,17 @@ def filter_logs(store: DataFrame, equal: dict | None = None, extra: dict | None
     return store.filter(cond).select(*DOC_COLUMNS)
 
 
+def filter_archive(archive: DataFrame, equal: dict | None = None, event_time_ms=None, **more) -> DataFrame:
+    """filter_logs over the archive's log store; services and event times are looked at before the dedup."""
+    rows = archive
+    if event_time_ms is not None:
+        rows = rows.filter(_ranged("event_time_ms", event_time_ms))
+    if "service_name" in (equal or {}):
+        owner = F.concat("correlation_id", F.lit(":"), "service_name")
+        rows = rows.filter(reduce(or_, [owner.endswith(":" + s) for s in equal["service_name"]], F.lit(False)))
+    return filter_logs(log_store(rows), equal, event_time_ms=event_time_ms, **more)
+
+
 def query_words(words) -> list[str]:
     """Split query words the way messages are split: lower-cased runs of letters and digits."""
     out: list[str] = []
@@ -92,15 +111,12 @@ def query_words(words) -> list[str]:
     return list(dict.fromkeys(out))
 
 
-def search_messages(store: DataFrame, words=None, mode: str = "any",
-                    exact: str | None = None) -> DataFrame:
-    """Documents whose message holds any or all of the words (ignoring case), or equals `exact`."""
+def _message_matches(words, mode: str, exact: str | None) -> Column:
     if exact is not None:
-        cond = (F.col("message") == F.lit(exact)) & (F.char_length("message") <= EXACT_MESSAGE_MAX)
-        return store.filter(cond).select("doc_id", "message")
+        return (F.col("message") == F.lit(exact)) & (F.char_length("message") <= EXACT_MESSAGE_MAX)
     wanted = query_words(words or [])
     if not wanted:
-        return store.filter(F.lit(mode == "all")).select("doc_id", "message")
+        return F.lit(mode == "all")
     message_words = F.regexp_extract_all(F.lower(F.coalesce("message", F.lit(""))),
                                          F.lit(WORD_PATTERN), 0)
     query = F.array(*[F.lit(w) for w in wanted])
@@ -108,7 +124,21 @@ def search_messages(store: DataFrame, words=None, mode: str = "any",
         cond = F.size(F.array_except(query, message_words)) == 0
     else:
         cond = F.arrays_overlap(message_words, query)
-    return store.filter(F.coalesce(cond, F.lit(False))).select("doc_id", "message")
+    return F.coalesce(cond, F.lit(False))
+
+
+def search_messages(store: DataFrame, words=None, mode: str = "any",
+                    exact: str | None = None) -> DataFrame:
+    """Documents whose message holds any or all of the words (ignoring case), or equals `exact`."""
+    return store.filter(_message_matches(words, mode, exact)).select("doc_id", "message")
+
+
+def search_archive(archive: DataFrame, words=None, mode: str = "any", exact: str | None = None) -> DataFrame:
+    """search_messages over the archive's log store; only matching messages are deduplicated."""
+    # A null message and an empty one give the same document id, so here both count as empty.
+    text = archive.withColumn("_stored", F.col("message")).withColumn("message", F.coalesce("message", F.lit("")))
+    matching = text.filter(_message_matches(words, mode, exact)).withColumn("message", F.col("_stored")).drop("_stored")
+    return search_messages(log_store(matching), words, mode, exact)
 
 
 def _ranked(top: DataFrame, order: list[Column]) -> DataFrame:
@@ -137,6 +167,20 @@ def tail_logs(store: DataFrame, n: int = TAIL_DEFAULT) -> DataFrame:
     return _ranked(top, order).select("rank", *DOC_COLUMNS)
 
 
+def tail_archive(archive: DataFrame, n: int = TAIL_DEFAULT) -> DataFrame:
+    """tail_logs over the archive's log store, reading in full only the newest seconds.
+
+    Logs of different seconds are different documents, so the newest n seconds
+    with any log hold at least n documents.  They are found from the event
+    times alone.
+    """
+    seconds = archive.select(F.floor(F.col("event_time_ms") / 1000).alias("s")).filter("s IS NOT NULL").groupBy("s").count()
+    newest = seconds.orderBy(F.col("s").desc()).limit(n).agg(F.count("s").alias("n"), F.min("s").alias("first")).first()
+    if newest.n == n and n:
+        archive = archive.filter(F.col("event_time_ms") >= newest.first * 1000)
+    return tail_logs(log_store(archive), n)
+
+
 _EVENT = "struct<event_time_ms:bigint,service_name:string,level:string,message:string,doc_id:string>"
 
 

@@ -14,6 +14,7 @@ from logweave import schemas
 from logweave.operators import archive_reports, codec, logs, logstore, metrics, metrics_store
 from logweave.operators.lateness import counted_tumbling_totals
 from logweave.session import materialize
+from logweave.sinks.stores import lookup_by
 from logweave.sources.tables import stored_bytes
 
 KEY = ["service_name", "window_type", "window_start"]
@@ -46,7 +47,8 @@ def compact_archive(spark: SparkSession, archive_path: str, path: str, file_byte
     """Copy the archive to path with one file per hour folder, or one per file_bytes of a larger hour.
 
     An hour's size is its share of the archive's rows times the archive's size
-    on storage.  Every row keeps its values and its hour.
+    on storage.  Every row keeps its values and its hour.  Files are sorted by
+    correlation id, so that a lookup skips most row groups.
     """
     archive = spark.read.schema(schemas.TABLES["archive_logs"]).parquet(archive_path)
     files = F.greatest(F.floor(F.col("_rows") * F.lit(stored_bytes(spark, archive_path) / max(archive.count(), 1) / file_bytes)), F.lit(1))
@@ -56,8 +58,8 @@ def compact_archive(spark: SparkSession, archive_path: str, path: str, file_byte
     # The slice depends on the row alone, so a task that runs again writes the same rows.
     part = F.pmod(F.xxhash64("event_time_ms", "processing_ts_ms", "correlation_id", "message"), F.col("_files"))
     (archive.join(hours, "hour").withColumn("_part", part)
-     .repartition(tasks, "hour", "_part").select(*archive.columns)
-     .write.partitionBy("hour").parquet(path))
+     .repartition(tasks, "hour", "_part").sortWithinPartitions("hour", "correlation_id").select(*archive.columns)
+     .write.partitionBy("hour").options(**lookup_by("correlation_id")).parquet(path))
     return spark.read.schema(archive.schema).parquet(path)
 
 
