@@ -19,7 +19,7 @@ from logweave.sources.tables import table_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects; repeated rows are judged by doc_id, and rows without one stay."""
     model = cotraining.fit_quality(docs, spark.read.parquet(table_path(sf_dir, "labels")))
     rejected = cotraining.score_documents(docs, model).filter("NOT good").select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti")
@@ -34,19 +34,22 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat a benchmark passage."""
+    """Drop the documents that repeat a benchmark passage; null texts and rows without a doc_id stay, repeated rows go together."""
     found = contamination(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
     return docs.join(found.filter("contaminated").select("doc_id"), "doc_id", "left_anti")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and set n_chars to the new length."""
-    clean = personal_data.redact(personal_data.find_spans(docs, personal_data.fit_on(docs)))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Replace personal data by its kind, and set n_chars to the new length; null texts stay null, repeated rows are changed alike."""
+    # The row travels in one column, so that no name of its own clashes.
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    clean = personal_data.redact(personal_data.find_spans(rows, personal_data.fit_on(docs)))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return clean.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and the text they decode to."""
+    """Token ids of every row, repeated ones included, and the text they decode to; a null text has none."""
     return encode_and_decode(docs, vocabulary_json())
 
 

@@ -14,6 +14,8 @@ shuffled.  Positions count code points from 0, the end excluded.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,8 @@ SPELLED = r"(?i)@|[\[(]at[\])]| dot |[\[(]dot[\])]"
 
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 FIT_ROWS = 20_000
+# Spans folded at a time.
+BLOCK = 256
 
 
 def find_spans(docs: DataFrame, model: BoostedTrees | None, text: str = "text") -> DataFrame:
@@ -105,13 +109,23 @@ def redact(found: DataFrame, text: str = "text") -> DataFrame:
     names = F.array(*[F.lit(f"<{k.upper()}>") for k in KINDS])
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def add(done: Column, s: Column) -> Column:
-        before = F.substring(F.col(text), done.at + 1, s.start - done.at)
-        apart = s.start >= done.at
-        return F.struct(F.greatest(done.at, s.end).alias("at"),
-                        F.when(apart, F.concat(done.parts, F.array(before, F.get(names, s.kind)))).otherwise(done.parts).alias("parts"))
+    def join(done: Column, spans: Column) -> Column:
+        """Cut the block's stretch out of the text once, and find the spans in it."""
+        end = F.greatest(done.at, F.array_max(F.transform(spans, lambda s: s.end)))
+
+        def add(own: Column, s: Column, piece: Column) -> Column:
+            apart = s.start >= own.at
+            before = F.substring(piece, own.at - done.at + 1, s.start - own.at)
+            return F.struct(F.greatest(own.at, s.end).alias("at"),
+                            F.when(apart, F.concat(own.parts, F.array(before, F.get(names, s.kind)))).otherwise(own.parts).alias("parts"))
 
-    whole = F.aggregate("spans", start, add, lambda done: F.concat(F.array_join(done.parts, ""), F.substring(F.col(text), done.at + 1, F.length(text))))
+        begin = F.struct(done.at.alias("at"), F.array().cast("array<string>").alias("parts"))
+        clean = _let(F.substring(F.col(text), done.at + 1, end - done.at), lambda piece: F.aggregate(
+            spans, begin, lambda own, s: add(own, s, piece), lambda own: F.array_join(own.parts, "")))
+        return F.struct(end.alias("at"), F.array_append(done.parts, clean).alias("parts"))
+
+    whole = _in_blocks(F.col("spans"), lambda some: some, start, join,
+                       lambda done: F.concat(F.array_join(done.parts, ""), F.substring(F.col(text), done.at + 1, F.length(text))))
     return found.withColumn(text, F.when(F.size("spans") > 0, whole).otherwise(F.col(text))).drop("base_spans", "spans")
 
 
@@ -153,6 +167,17 @@ def _fails(c: Column) -> Column:
     return F.when(c.kind == KINDS.index("email"), email).otherwise(phone)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """body over a value that is computed once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _in_blocks(items: Column, block: Callable[[Column], Column], start: Column, join: Callable[[Column, Column], Column], finish: Callable[[Column], Column]) -> Column:
+    """Fold items block by block.  An array that grows is copied at each step, so a long list is folded in short blocks first."""
+    numbers = F.when(F.size(items) > 0, F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int"))).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(F.transform(numbers, lambda b: block(F.slice(items, b * BLOCK + 1, F.lit(BLOCK)))), start, join, finish)
+
+
 def _matches(text: Column, pattern: str, kind: str, possible: Column) -> Column:
     """All matches of a pattern with their positions: the text between them is as long as their distance."""
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
@@ -164,7 +189,14 @@ def _matches(text: Column, pattern: str, kind: str, possible: Column) -> Column:
         return F.struct(F.coalesce(end, begin).alias("at"), F.when(pair.value.isNull(), done.spans).otherwise(F.array_append(done.spans, F.struct(
             begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), pair.value.alias("value")))).alias("spans"))
 
-    return F.when(possible, F.aggregate(pairs, start, add, lambda done: done.spans)).otherwise(F.array().cast(f"array<{SPAN}>"))
+    def join(done: Column, block: Column) -> Column:
+        moved = F.transform(block.spans, lambda s: F.struct(
+            (done.at + s.start).alias("start"), s.kind.alias("kind"), (done.at + s.end).alias("end"), s.value.alias("value")))
+        return F.struct((done.at + block.at).alias("at"), F.array_append(done.blocks, moved).alias("blocks"))
+
+    blocks = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("blocks"))
+    found = _let(pairs, lambda ps: _in_blocks(ps, lambda some: F.aggregate(some, start, add), blocks, join, lambda done: F.flatten(done.blocks)))
+    return F.when(possible, found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def _digits(value: Column) -> Column:

@@ -7,7 +7,7 @@ from logweave.llm import queries
 from logweave.sources.tables import table_path
 
 TABLES = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars int, score double, grp string, tokens string",
+    "documents": "doc_id long, text string, lang string, source string, n_chars int, score double, grp string, tokens string, spans string, base_spans int",
     "embeddings": "vec_id long, embedding array<float>, label int, first_id long, bucket string",
     "pages": "page_id long, url string, html string, host string, text string, outline int",
     "benchmark": "item_id long, text string, doc_id long",
@@ -16,12 +16,12 @@ TABLES = {
 PASSAGE = " ".join(f"planted{k}" for k in range(40))
 ROWS = {
     # Made-up documents: a benchmark passage, personal data, repeated rows, repeated ids and nulls.
-    "documents": [
+    "documents": [(*row, "x", 1) for row in [
         (1, PASSAGE, "en", "a", 1, 0.5, "x", "y"), (2, "write to ann@example.com or +1 555 010 7788", "en", None, 1, None, None, None),
         (3, "one two three four five six seven", None, "a", None, 0.0, "", ""), (3, "one two three four five six seven", None, "a", None, 0.0, "", ""),
         (4, "one two three four five six seven", "de", "b", 3, 0.0, "", ""), (5, None, None, None, None, None, None, None),
         (6, "", "", "", 0, 0.0, "", ""), (7, "z" * 300_000, "en", "a", 1, 0.0, "", ""), (None, "no id", "en", "a", 5, 0.0, "", ""),
-        (None, None, None, None, None, None, None, None)],
+        (None, None, None, None, None, None, None, None)]],
     "embeddings": [(1, [1.0, 0.0], 1, 9, "b"), (1, [1.0, 0.0], 1, 9, "b"), (2, [1.0, 0.01], 1, None, None), (3, None, 1, 1, ""), (4, [None, 1.0], 1, 1, ""),
                    (5, [1.0, 0.0], None, 1, ""), (None, [1.0, 0.0], 1, 1, "")],
     "pages": [(1, "http://a.org/x", "<p>Text", "h", "t", 1), (1, "http://a.org/x", "<p>Text", "h", "t", 1), (2, None, None, None, None, None), (None, "x", "", "", "", 0),
