@@ -18,8 +18,10 @@ from logweave.session import run_folder
 from logweave.sources.tables import table_path
 
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
-# Words in host names by which the training URLs are labelled.
-BLOCKED_WORDS = ("casino", "pills", "bets", "adult", "spam", "ads-")
+# Words in host names by which the training URLs are labelled, in place of a list of judged sites: gambling, drugs, adult sites, advertising and fraud.
+BLOCKED_WORDS = (
+    "casino", "casinos", "poker", "slots", "bet", "bets", "betting", "jackpot", "lottery", "pills", "pharmacy", "viagra", "cialis", "steroids",
+    "adult", "porn", "sex", "xxx", "escort", "escorts", "ads", "adserver", "tracker", "popunder", "banners", "clicks", "spam", "warez", "torrents", "cracks", "keygen", "payday", "replica")
 DOCUMENT_END = 2
 # One document in five is kept from learning, or gets a changed text, by a checksum of its id.
 FOLDS = 5

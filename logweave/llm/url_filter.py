@@ -13,6 +13,7 @@ from logweave.llm.storage import stored
 
 FEATURES = ["length", "host_length", "depth", "host_parts", "digit_share", "entropy", "parameters", "hyphens", "suffix_share", "suffix_count"]
 FIT_ROWS = 50_000
+FOLDS = 5
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -55,9 +56,14 @@ class UrlModel:
         for value, n in counts.items():
             share = F.when(F.col("blocked") == value, min(1.0, rows / n)).otherwise(share)
         some = stored(known.filter(boosting.chosen("url", share)).withColumn("weight", 1 / share), "labelled-urls")
-        suffixes = some.groupBy(_suffix(url_parts(F.col("url"))[0]).alias("suffix")).agg(
-            (F.sum(F.col("blocked") * F.col("weight")) / F.sum("weight")).alias("suffix_share"), F.sum("weight").alias("suffix_count"))
-        trees = boosting.fit(_with_features(some, suffixes), "blocked", FEATURES, precision, "url", weight="weight")
+        some = some.withColumn("fold", F.pmod(F.xxhash64("url"), F.lit(FOLDS)))
+        folds = some.groupBy(_suffix(url_parts(F.col("url"))[0]).alias("suffix"), "fold").agg(F.sum(F.col("blocked") * F.col("weight")).alias("b"), F.sum("weight").alias("n"))
+        whole = folds.groupBy("suffix").agg(F.sum("b").alias("all_b"), F.sum("n").alias("all_n"))
+        suffixes = whole.select("suffix", (F.col("all_b") / F.col("all_n")).alias("suffix_share"), F.col("all_n").alias("suffix_count"))
+        # A row learns from the other folds how its suffix is judged: its own label must not be among its features.
+        rest = F.col("all_n") - F.col("n")
+        others = folds.join(whole, "suffix").filter(rest > 0).select("suffix", "fold", ((F.col("all_b") - F.col("b")) / rest).alias("suffix_share"), rest.alias("suffix_count"))
+        trees = boosting.fit(_with_features(some, others, ["suffix", "fold"]), "blocked", FEATURES, precision, "url", weight="weight")
         return cls(trees, suffixes)
 
     def score(self, urls: DataFrame) -> DataFrame:
@@ -81,15 +87,15 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], model: UrlMo
 
 
 def labels_from_words(urls: DataFrame, blocked: Sequence[str]) -> DataFrame:
-    """Rows (url, blocked): whether a URL's host holds one of a list of words that give such sites away."""
-    return urls.select("url", url_parts(F.col("url"))[0].rlike("|".join(blocked)).alias("blocked"))
+    """Rows (url, blocked): whether a part of the URL's host is one of a list of words that give such sites away."""
+    return urls.select("url", url_parts(F.col("url"))[0].rlike(r"(?:^|[.-])(?:" + "|".join(blocked) + r")(?:$|[.-])").alias("blocked"))
 
 
 def _suffix(host: Column) -> Column:
     return F.substring_index(host, ".", -2)
 
 
-def _with_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
+def _with_features(urls: DataFrame, suffixes: DataFrame, on: Sequence[str] = ("suffix",)) -> DataFrame:
     url = F.coalesce(F.col("url"), F.lit(""))
     host, path = url_parts(url)
     n = F.greatest(F.length(url), F.lit(1))
@@ -102,7 +108,7 @@ def _with_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
         F.size(F.regexp_extract_all(url, F.lit("[?&]"), F.lit(0))).alias("parameters"),
         (F.length(host) - F.length(F.replace(host, F.lit("-")))).alias("hyphens"))
     # At most one suffix per labelled row that the model was fitted on, whose number is bounded.
-    return rows.join(F.broadcast(suffixes), "suffix", "left").fillna(0.0, ["suffix_share", "suffix_count"])
+    return rows.join(F.broadcast(suffixes), list(on), "left").fillna(0.0, ["suffix_share", "suffix_count"])
 
 
 def _information(share: Column) -> Column:
