@@ -102,6 +102,11 @@ def sample_debug(spark, d):
     return _sampled(spark, d)
 
 
+def sample_traces(spark, d):
+    """Logs sampled by whole request: every failed request, and a stable tenth of the others."""
+    return logs.sample_traces(materialize(enrich_logs(spark, d)))
+
+
 def encode_log_events(spark, d):
     """Re-encode every decodable record as LogEvent bytes keyed by correlation id."""
     return codec.encode_log_events(codec.decode_log_events(_topic(spark, d)).filter("parse_ok"))
@@ -144,7 +149,7 @@ def all_service_metrics(spark, d):
 
 def track_watermark(spark, d):
     """Greatest earlier event time and watermark for every sampled log, in arrival order."""
-    return lateness.track_watermark(_sampled(spark, d, carry=("arrival_ts",)))
+    return lateness.track_watermark(materialize(_sampled(spark, d, carry=("arrival_ts",)).select(*lateness.ARRIVAL_ORDER[1:], "arrival_ts", "event_time_ms")))
 
 
 def late_events(spark, d):
@@ -356,6 +361,16 @@ def slow_requests(spark, d):
     return traces.slow_requests(_store(spark, d))
 
 
+def latency_breakdown(spark, d):
+    """Each downstream service's share of request latency, for the slowest requests and the rest."""
+    return traces.latency_breakdown(_store(spark, d))
+
+
+def unusual_requests(spark, d):
+    """Every request scored by how rarely its sequence of log messages occurs."""
+    return traces.unusual_requests(_store(spark, d))
+
+
 # -- the metrics table, dashboards and alerts ---------------------------------
 
 def read_metrics(spark, d):
@@ -376,6 +391,11 @@ def backfill_metrics(spark, d):
     return repair.backfill_metrics(_archive(spark, d), read_table(spark, d, "metric_emissions"), run_folder(spark, "backfilled-metrics"))
 
 
+def reconcile_metrics(spark, d):
+    """Stored one-minute metrics compared with the archive: missing, extra, matching and differing windows."""
+    return repair.reconcile_metrics(_archive(spark, d), read_table(spark, d, "metric_emissions"))
+
+
 def latest_service_metrics(spark, d):
     """Newest sliding error rate and mean latency per service."""
     return metrics_store.latest_service_metrics(_metrics_table(spark, d))
@@ -436,22 +456,22 @@ def incident_windows(spark, d):
 
 def count_by_partition(spark, d):
     """Records per topic partition, all and decodable."""
-    return topic_health.count_by_partition(codec.decode_log_events(_topic(spark, d)))
+    return topic_health.count_by_partition(codec.decode_log_events(_topic(spark, d), ()))
 
 
 def count_by_service(spark, d):
     """Decoded records per service name."""
-    return topic_health.count_by_service(codec.decode_log_events(_topic(spark, d)))
+    return topic_health.count_by_service(codec.decode_log_events(_topic(spark, d), ("service_name",)))
 
 
 def split_correlation_ids(spark, d):
     """Correlation ids found in more than one partition of a topic."""
-    return topic_health.split_correlation_ids(codec.decode_log_events(_topic(spark, d)))
+    return topic_health.split_correlation_ids(codec.decode_log_events(_topic(spark, d), ("correlation_id",)))
 
 
 def verify_topic(spark, d):
     """Per topic: records, decoded, undecodable, partitions, services and split ids."""
-    return topic_health.verify_topic(materialize(codec.decode_log_events(_topic(spark, d))))
+    return topic_health.verify_topic(materialize(codec.decode_log_events(_topic(spark, d), ("service_name", "correlation_id"))))
 
 
 def duplicate_deliveries(spark, d):

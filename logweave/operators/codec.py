@@ -33,10 +33,11 @@ WIRE_FIELDS = schemas.WIRE_FIELDS
 _STRING_POSITIONS = (0, 1, 2, 3, 4, 7, 8, 9, 10, 11)
 
 
-def _decode_columns(batch: pa.RecordBatch) -> dict:
+def _decode_columns(batch: pa.RecordBatch, fields: tuple[str, ...]) -> dict:
     decoded = [_decode_one(v) for v in batch.column("value").to_pylist()]
     columns = {"parse_ok": pa.array([d is not None for d in decoded], pa.bool_())}
-    for i, name in enumerate(WIRE_FIELDS):
+    for name in fields:
+        i = WIRE_FIELDS.index(name)
         vals = [d[i] if d is not None else None for d in decoded]
         if i in _STRING_POSITIONS:
             arr = pa.array(vals, pa.string())
@@ -53,17 +54,23 @@ def _decode_columns(batch: pa.RecordBatch) -> dict:
     return columns
 
 
-def decode_with(topic: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Decode `value` of (topic, partition, offset, value, *carry) rows; carried columns pass through."""
+def decode_with(topic: DataFrame, carry: tuple[str, ...] = (), fields: tuple[str, ...] = WIRE_FIELDS) -> DataFrame:
+    """Decode `value` of (topic, partition, offset, value, *carry) rows; carried columns pass through.
+
+    Every value is checked whole, but only the columns of `fields` are built
+    and handed back to Spark, which cannot prune columns beyond the decoder.
+    """
     keys = ("topic", "partition", "offset")
     narrow = spread(topic.select(*keys, *dict.fromkeys(("value",) + tuple(carry))))
-    out_schema = StructType(list(schemas.struct(schemas.DECODED).fields)
+    left_out = set(WIRE_FIELDS) - set(fields)
+    out_schema = StructType([f for f in schemas.struct(schemas.DECODED).fields if f.name not in left_out]
                             + [narrow.schema[c] for c in carry])
+    fields = tuple(f for f in WIRE_FIELDS if f not in left_out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cols = {k: batch.column(k) for k in keys}
-            cols.update(_decode_columns(batch))
+            cols.update(_decode_columns(batch, fields))
             for c in carry:
                 cols[c] = batch.column(c)
             yield pa.RecordBatch.from_pydict(cols)
@@ -71,13 +78,13 @@ def decode_with(topic: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return narrow.mapInArrow(run, out_schema)
 
 
-def decode_log_events(topic: DataFrame) -> DataFrame:
-    """One row per topic record with the 14 LogEvent fields; parse_ok false and nulls when malformed.
+def decode_log_events(topic: DataFrame, fields: tuple[str, ...] = WIRE_FIELDS) -> DataFrame:
+    """One row per topic record with the chosen LogEvent fields (all 14 by default); parse_ok false and nulls when malformed.
 
     Decoding never fails a task: corrupt, truncated or empty values become
     rows of their own, so they can be dead-lettered downstream.
     """
-    return decode_with(topic)
+    return decode_with(topic, fields=fields)
 
 
 def encode_log_events(events: DataFrame) -> DataFrame:

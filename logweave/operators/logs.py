@@ -18,6 +18,9 @@ from logweave.operators import codec
 
 DEFAULT_KEEP = 0.1
 
+# The wire fields that the validation rules read.
+RULE_FIELDS = ("timestamp", "service_name", "level", "correlation_id")
+
 LOG_ROW_COLUMNS = (
     "topic", "partition", "offset", "timestamp", "event_time_ms", "event_time", "service_name",
     "level", "correlation_id", "message", "status_code", "latency_ms", "region", "endpoint",
@@ -69,7 +72,7 @@ def validate(decoded: DataFrame) -> DataFrame:
 
 def validate_logs(topic: DataFrame) -> DataFrame:
     """Per topic record: whether it is valid, the first failed rule, and its event time."""
-    v = validate(codec.decode_log_events(topic))
+    v = validate(codec.decode_log_events(topic, RULE_FIELDS))
     return v.select("topic", "partition", "offset", "valid", "reason", "event_time_ms")
 
 
@@ -134,6 +137,25 @@ def sample_debug(enriched: DataFrame, keep: float = DEFAULT_KEEP,
     return kept.select(*SAMPLED_COLUMNS, *carry)
 
 
+def sample_traces(enriched: DataFrame, keep: float = DEFAULT_KEEP) -> DataFrame:
+    """Sample by whole request: all logs of failed requests, and of a stable `keep` share of the others.
+
+    A request is a correlation id other than '-'; it failed if any of its logs
+    has level ERROR, on whatever topic or service.  Logs outside a request are
+    kept one by one as sample_debug keeps them.  kept_for says why a row is kept:
+    error, sample or no_request.  The input is read twice, once for the failed ids.
+    """
+    request = F.col("correlation_id")
+    failed = (enriched.filter((F.col("level") == "ERROR") & (request != "-"))
+              .select("correlation_id").distinct().withColumn("_failed", F.lit(True)))
+    alone = (F.col("level") != "DEBUG") | C.keep_sample(C.doc_id(), keep)
+    why = (F.when(request == "-", F.when(alone, "no_request"))
+           .when(F.col("_failed"), "error")
+           .when(C.keep_sample(request, keep), "sample"))
+    return (enriched.join(failed, "correlation_id", "left").withColumn("kept_for", why)
+            .filter(F.col("kept_for").isNotNull()).select(*ENRICHED_COLUMNS, "kept_for"))
+
+
 def sampled_logs(topic: DataFrame, keep: float = DEFAULT_KEEP,
                  clock_ms: Column | int | None = None,
                  carry: tuple[str, ...] = ()) -> DataFrame:

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators.ingest import json_object
 
 
+def message_pattern() -> Column:
+    """A message's first line with every run of digits as '#'."""
+    first_line = F.substring_index(F.coalesce("message", F.lit("")), "\n", 1)
+    return F.regexp_replace(first_line, "[0-9]+", "#")
+
+
 def error_patterns(archive: DataFrame) -> DataFrame:
     """ERROR messages that differ only in their numbers, per service: volume, requests hit, first and last time.
 
-    A pattern is the message's first line with every run of digits as '#'.
+    Patterns are those of message_pattern.
     """
-    first_line = F.substring_index(F.coalesce("message", F.lit("")), "\n", 1)
     return (archive.filter(F.col("level") == "ERROR")
-            .withColumn("pattern", F.regexp_replace(first_line, "[0-9]+", "#"))
+            .withColumn("pattern", message_pattern())
             .groupBy("service_name", "pattern")
             .agg(F.count(F.lit(1)).alias("logs"),
                  F.count_distinct(F.when(F.col("correlation_id") != "-", F.col("correlation_id"))).alias("requests"),

@@ -1,4 +1,4 @@
-"""Jobs that mend or tidy the stores: metric backfill, archive compaction, dead-letter replay.
+"""Jobs that check, mend or tidy the stores: metric audit and backfill, archive compaction, dead-letter replay.
 
 Each writes its result to a new folder and never touches what it read, so a
 run that is cut short leaves the old table whole and can simply be started
@@ -7,6 +7,9 @@ again; the caller switches to the new folder once the job has returned.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +46,27 @@ def backfill_metrics(archive: DataFrame, emissions: DataFrame, path: str, start=
     return archive.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def reconcile_metrics(archive: DataFrame, emissions: DataFrame) -> DataFrame:
+    """Stored one-minute metrics against those the archive gives, per service and window found in either.
+
+    status is missing without a stored row, extra without archived logs, match
+    if counts, errors and warnings agree, else differs.  Logs too late for their
+    window are in the archive only and show as differences.
+    """
+    key = ["service_name", "window_start"]
+    numbers = {"count": "count", "error_count": "errors", "warn_count": "warnings"}
+
+    def side(table: DataFrame, name: str) -> DataFrame:
+        return table.select(*key, F.lit(True).alias(f"_{name}"), *[F.col(c).alias(f"{name}_{n}") for c, n in numbers.items()])
+
+    stored = metrics_store.upsert_metrics(emissions.filter(F.col("window_type") == metrics.TUMBLING))
+    both = side(stored, "stored").join(side(metrics.tumbling_metrics(archive), "archive"), key, "full")
+    agree = reduce(and_, [F.col(f"stored_{n}").eqNullSafe(F.col(f"archive_{n}")) for n in numbers.values()])
+    status = (F.when(F.col("_stored").isNull(), "missing").when(F.col("_archive").isNull(), "extra")
+              .when(agree, "match").otherwise("differs"))
+    return both.select(*key, status.alias("status"), *[f"{s}_{n}" for n in numbers.values() for s in ("stored", "archive")])
+
+
 def compact_archive(spark: SparkSession, archive_path: str, path: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Copy the archive to path with one file per hour folder, or one per file_bytes of a larger hour.
 
