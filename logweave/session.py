@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: UTC event time, adaptive execution (runtime
 # broadcast decisions, partition coalescing, skew splitting), Arrow for Python,
-# no web UI, and cleanup of checkpoint files no longer referenced.
+# no web UI, stream state on disk, and cleanup of checkpoint files no longer referenced.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Keyed state of streams lives on local disk, and a batch stores only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Checkpoints that cut lineage are removed once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
