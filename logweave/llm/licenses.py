@@ -2,32 +2,69 @@
 
 An Aho-Corasick automaton finds notice phrases and SPDX tags.  What follows a
 tag is read by a shunting-yard parser, in which WITH binds before AND, and AND
-before OR.
+before OR.  Only identifiers of the SPDX list, as the packaging library knows
+it, count as licences there.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 
 import pyarrow as pa
+from packaging.licenses import InvalidLicenseExpression, canonicalize_license_expression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-# Further wording that names a licence without one of the phrases above.
+# Further wording that names a licence without one of the phrases above: names, and openings of licence texts.
 NOTICES = {
     "permission is hereby granted free of charge to any person": "mit",
+    "licensed under the mit": "mit",
+    "released under the mit": "mit",
+    "mit licence": "mit",
+    "licensed under the apache": "apache",
+    "apache software license": "apache",
+    "apache licence": "apache",
+    "gnu gpl": "gpl",
+    "gplv2": "gpl",
+    "gplv3": "gpl",
+    "general public licence": "gpl",
+    "lesser general public license": "lgpl",
+    "library general public license": "lgpl",
+    "gnu lgpl": "lgpl",
+    "affero general public license": "agpl",
+    "gnu agpl": "agpl",
+    "gnu free documentation license": "gfdl",
     "redistribution and use in source and binary forms": "bsd",
+    "bsd license": "bsd",
+    "2 clause bsd": "bsd",
+    "3 clause bsd": "bsd",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "isc license": "isc",
     "mozilla public license": "mpl",
-    "lesser general public license": "lgpl",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
+    "common development and distribution license": "cddl",
+    "boost software license": "bsl",
+    "artistic license": "artistic",
+    "microsoft public license": "ms-pl",
+    "python software foundation license": "psf",
+    "postgresql license": "postgresql",
+    "zlib license": "zlib",
+    "this software is provided as is without any express or implied warranty": "zlib",
+    "sil open font license": "ofl",
+    "open database license": "odbl",
     "creative commons attribution": "cc-by",
-    "licensed under the apache": "apache",
-    "gnu gpl": "gpl",
+    "creativecommons org licenses by": "cc-by",
+    "creative commons zero": "cc0",
+    "creativecommons org publicdomain zero": "cc0",
+    "this is free and unencumbered software released into the public domain": "unlicense",
 }
 TAG = "spdx license identifier"
-# Words of an identifier that stand for a family of licences.
-FAMILIES = ("mit", "apache", "agpl", "lgpl", "gpl", "bsd", "mpl", "cc-by", "cc0", "isc", "unlicense", "epl")
+# First parts of identifiers that stand for a family of licences; any other identifier is its own label.
+FAMILIES = ("mit", "apache", "agpl", "lgpl", "gpl", "gfdl", "bsd", "mpl", "epl", "eupl", "cddl", "bsl", "artistic", "psf", "zlib", "ofl", "odbl", "cc-by", "cc0", "isc")
 SCHEMA = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels array<string>, labels array<string>, expression string, score double"
 
 _TAGGED = re.compile(rb"spdx-license-identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
@@ -95,6 +132,16 @@ def _scanned(body: bytes, finder) -> tuple:
     return len(words), len(starts), first, last, sorted(base), sorted(base | more), expression, score
 
 
+@lru_cache(maxsize=10_000)
+def listed(identifier: str) -> bool:
+    """Whether SPDX lists a licence identifier; a + for later versions may follow it."""
+    try:
+        canonicalize_license_expression(identifier)
+    except InvalidLicenseExpression:
+        return False
+    return True
+
+
 def parsed(text: str) -> list[str]:
     """A licence expression in postfix order, lower-cased; as much as can be read from the start of text, else nothing."""
     out: list[str] = []
@@ -103,7 +150,7 @@ def parsed(text: str) -> list[str]:
     for token in re.findall(r"[()]|[A-Za-z0-9.+-]+|\S", text.lower()):
         if operand_next and token == "(":
             waiting.append(token)
-        elif operand_next and re.match("[a-z0-9]", token) and token not in _BINDS:
+        elif operand_next and re.match("[a-z0-9]", token) and token not in _BINDS and (waiting[-1:] == ["with"] or listed(token)):
             out.append(token)
             operand_next = False
         elif not operand_next and token in _BINDS:
@@ -128,5 +175,5 @@ def families(postfix: list[str]) -> set[str]:
             right, left = stack.pop(), stack.pop()
             stack.append(left if token == "with" else left | right)
         else:
-            stack.append({next((f for f in FAMILIES if token.startswith(f)), token)})
+            stack.append({next((f for f in FAMILIES if token == f or token.startswith(f + "-")), token)})
     return stack.pop()
