@@ -19,9 +19,10 @@ from logweave.sources.tables import table_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects; repeated rows are judged by doc_id, and rows without one stay."""
-    model = cotraining.fit_quality(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    rejected = cotraining.score_documents(docs, model).filter("NOT good").select("doc_id")
+    """Drop the documents that the quality classifier finds poor or toxic; repeated rows are judged by doc_id, and rows without one stay."""
+    labels = spark.read.parquet(table_path(sf_dir, "labels"))
+    scored = cotraining.score_documents(docs, cotraining.fit_quality(docs, labels), cotraining.fit_harm(docs, labels))
+    rejected = scored.filter("NOT good OR toxic").select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti")
 
 

@@ -1,30 +1,44 @@
-"""Document quality by co-training a content view and a metadata view.
+"""Document quality and harm by co-training a content view and a metadata view.
 
 The content classifier sees which letter pairs a text is made of; the metadata
 classifier sees language, source, length and layout.  Over some rounds each
 labels the unlabelled documents it is sure of for the other to learn from.
 Both are then calibrated on held-out labels and combined into one score.
+
+Harmful documents differ from others in single words, which letter pairs hide.
+Their content view is which telling words a text holds, learnt from the labels.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.storage import stored
+
 CONTENT = 512
 METADATA = 64
 ROUNDS = 3
 # Most labelled and most unlabelled documents the model is fitted on.
 FIT_ROWS = 4000
 SURE = 0.98
+MOST_EVIDENCE = 5
 # Share of good held-out documents that the threshold must keep.
 KEEP_GOOD = 0.998
+# A telling word has this many harmful documents behind it, which are this share of all that hold it.
+TELLING_DOCUMENTS = 5
+TELLING_SHARE = 0.9
+# Most telling words a model uses, those with most documents first.
+TELLING_WORDS = 256
+
+_PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
 @dataclass
@@ -36,25 +50,36 @@ class QualityModel:
 
     def score(self, content: np.ndarray, metadata: np.ndarray) -> np.ndarray:
         """Probability that each document is good."""
-        logits = np.stack([_logits(content, self.content), _logits(metadata, self.metadata)], axis=1)
-        return _sigmoid(_logits(logits, self.combined)).astype(np.float64)
+        return _sigmoid(_logits(_evidence((content, metadata), (self.content, self.metadata)), self.combined)).astype(np.float64)
+
+
+@dataclass
+class HarmModel:
+    words: list[bytes]
+    # Its "good" documents are the harmless ones.
+    harmless: QualityModel
 
 
-def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """One row per row of docs: doc_id, score, good.
+def score_documents(docs: DataFrame, model: QualityModel, harm: HarmModel | None = None) -> DataFrame:
+    """One row per row of docs: doc_id, score, good, toxic.
 
     score is the probability of good quality, and good is true from the model's
-    threshold on.  A null text counts as empty, a null language or source as a
+    threshold on.  toxic is true for the documents that `harm` finds harmful,
+    whatever their quality, and false without such a model.  A null text counts as empty, a null language or source as a
     value of its own; repeated rows are scored each; other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo in range(0, batch.num_rows, 500):
                 some = batch.slice(lo, 500)
-                score = model.score(*_views(some))
-                yield pa.RecordBatch.from_arrays([some["doc_id"], pa.array(score, pa.float64()), pa.array(score >= model.threshold)], ["doc_id", "score", "good"])
+                content, metadata = _views(some)
+                score, toxic = model.score(content, metadata), np.zeros(some.num_rows, bool)
+                if harm:
+                    toxic = harm.harmless.score(_held_words(some, harm.words), metadata) < harm.harmless.threshold
+                yield pa.RecordBatch.from_arrays([some["doc_id"], pa.array(score, pa.float64()), pa.array(score >= model.threshold), pa.array(toxic)],
+                                                 ["doc_id", "score", "good", "toxic"])
 
-    return _columns(docs).mapInArrow(run, "doc_id long, score double, good boolean")
+    return _columns(docs).mapInArrow(run, "doc_id long, score double, good boolean, toxic boolean")
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = FIT_ROWS) -> QualityModel:
@@ -63,30 +88,74 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", rows
     labels holds doc_id and a label of 0 or 1; null labels count as missing.
     If all labels agree or there are none, also in an empty table, every document is good.
     """
-    known = labels.filter(F.col(label).isNotNull()).groupBy("doc_id").agg(F.min(label).cast("int").alias("label"))
+    return _co_trained(*_features(_sample(docs, labels.select("doc_id", F.col(label).alias("label")), rows)))
+
+
+def fit_harm(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = FIT_ROWS) -> HarmModel | None:
+    """Fit on documents chosen as for fit_quality, where a label of 1 means harmful.
+
+    None if no word tells harmful documents from others, as without labels.
+    """
+    sample = stored(_sample(docs, labels.select("doc_id", (1 - F.col(label)).alias("label")), rows), "harm-sample")
+    words = _telling_words(sample.filter("label IS NOT NULL"))
+    return HarmModel(words, _co_trained(*_features(sample, words))) if words else None
+
+
+def _telling_words(labelled: DataFrame) -> list[bytes]:
+    """Words of harmful documents (label 0) that others hardly hold.
+
+    A document counts for a word only if it is the first to show the word
+    between its two neighbours, so that copies of one text count once.
+    """
+    words = F.array_remove(F.split(F.translate(F.col("text").cast("string"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
+                                   r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
+    shown = F.transform("words", lambda w, k: F.struct(w.alias("word"), F.xxhash64(F.get("words", k - 1), F.lit(0), F.get("words", k + 1)).alias("between")))
+    first = (labelled.select("doc_id", "label", words.alias("words")).select("doc_id", "label", F.explode(shown).alias("w"))
+             .groupBy("label", "w").agg(F.min("doc_id").alias("doc_id")).select("label", "w.word", "doc_id").distinct())
+    counts = first.groupBy("word").agg(F.count_if(F.col("label") == 0).alias("harmful"), F.count("*").alias("n"))
+    found = counts.filter((F.col("harmful") >= TELLING_DOCUMENTS) & (F.col("harmful") >= TELLING_SHARE * F.col("n")))
+    return [r.word.encode() for r in found.orderBy(F.desc("harmful"), "word").limit(TELLING_WORDS).collect()]
+
+
+def _sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """Up to `rows` labelled and as many unlabelled documents."""
+    known = labels.filter("label IS NOT NULL").groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
     ids = docs.select("doc_id").distinct().join(known, "doc_id", "left")
     chosen = [ids.filter(F.col("label").isNotNull() == own).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for own in (True, False)]
     # At most 2 * rows documents, which bounds the broadcast and what the driver gets.
-    sample = _columns(docs.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id"), "label").mapInArrow(
-        _as_rows, "doc_id long, label int, content binary, metadata binary").toArrow()
-    order = np.argsort(sample["doc_id"].to_numpy(), kind="stable")
-    content, metadata = (np.frombuffer(b"".join(sample[c].to_pylist()), np.float32).reshape(-1, width)[order] for c, width in (("content", CONTENT), ("metadata", METADATA)))
-    y = np.array([-1 if v is None else v for v in sample["label"].to_pylist()], int)[order]
+    return _columns(docs.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id"), "label")
+
+
+def _features(sample: DataFrame, words: list[bytes] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Content view, metadata view and labels (-1 if missing) of the sample, by doc_id."""
+    found = sample.mapInArrow(partial(_as_rows, words=words), "doc_id long, label int, content binary, metadata binary").toArrow()
+    order = np.argsort(found["doc_id"].to_numpy(), kind="stable")
+    widths = {"content": CONTENT if words is None else len(words) + 1, "metadata": METADATA}
+    content, metadata = (np.frombuffer(b"".join(found[c].to_pylist()), np.float32).reshape(-1, width)[order] for c, width in widths.items())
+    return content, metadata, np.array([-1 if v is None else v for v in found["label"].to_pylist()], int)[order]
+
+
+def _co_trained(content: np.ndarray, metadata: np.ndarray, y: np.ndarray) -> QualityModel:
     labelled = np.flatnonzero(y >= 0)
     held, train = labelled[::4], np.setdiff1d(labelled, labelled[::4])
     if len(np.unique(y[train])) < 2 or len(np.unique(y[held])) < 2:
-        return QualityModel(np.zeros(CONTENT + 1), np.zeros(METADATA + 1), np.zeros(3), 0.0)
+        return QualityModel(np.zeros(content.shape[1] + 1), np.zeros(METADATA + 1), np.zeros(3), 0.0)
     views, pool = (content, metadata), np.flatnonzero(y < 0)
     taught = [y.astype(float), y.astype(float)]
     weights = [_fit(v[train], y[train]) for v in views]
     for _ in range(ROUNDS if len(pool) else 0):
         for own, other in ((0, 1), (1, 0)):
-            p = _sigmoid(_logits(views[own][pool], weights[own]))
-            taught[other][pool] = np.where(p >= SURE, 1, np.where(p <= 1 - SURE, 0, -1))
+            p, seen = (_sigmoid(_logits(views[own][some], weights[own])) for some in (pool, held))
+            taught[other][pool] = -1
+            # A view teaches a label only if it is right where it is as sure of held-out documents;
+            # the added cases keep a few lucky ones from proving that.
+            for value, sure, proof in ((1, p >= SURE, seen >= SURE), (0, p <= 1 - SURE, seen <= 1 - SURE)):
+                if (y[held[proof]] == value).sum() + 1 >= SURE * (proof.sum() + 2):
+                    taught[other][pool[sure]] = value
         for k in range(2):
             rows_k = np.concatenate([train, pool[taught[k][pool] >= 0]])
             weights[k] = _fit(views[k][rows_k], taught[k][rows_k], weights[k])
-    logits = np.stack([_logits(v, w) for v, w in zip(views, weights)], axis=1)
+    logits = _evidence(views, weights)
     combined = _fit(logits[held], y[held], penalty=1e-3)
     good = _sigmoid(_logits(logits[held][y[held] == 1], combined))
     # Never above one half: a document more likely good than not is kept.
@@ -98,12 +167,26 @@ def _columns(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"), "lang", "source", *more)
 
 
-def _as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_rows(batches: Iterator[pa.RecordBatch], words: list[bytes] | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        views = [pa.array([row.tobytes() for row in v], pa.binary()) for v in _views(batch)]
+        content, metadata = _views(batch)
+        if words is not None:
+            content = _held_words(batch, words)
+        views = [pa.array([row.tobytes() for row in v], pa.binary()) for v in (content, metadata)]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], *views], ["doc_id", "label", "content", "metadata"])
 
 
+def _held_words(batch: pa.RecordBatch, words: list[bytes]) -> np.ndarray:
+    """Which of the words each text holds, and in the last column how many."""
+    place = {word: k for k, word in enumerate(words)}
+    held = np.zeros((batch.num_rows, len(words) + 1), np.float32)
+    for k, text in enumerate(batch["text"].to_pylist()):
+        found = [place[word] for word in place.keys() & set((text or b"").translate(_PLAIN).split())]
+        held[k, found] = 1
+        held[k, -1] = np.log1p(len(found))
+    return held
+
+
 def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     content = np.zeros((batch.num_rows, CONTENT), np.float32)
     metadata = np.zeros((batch.num_rows, METADATA), np.float32)
@@ -125,6 +208,11 @@ def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return content, metadata
 
 
+def _evidence(views: Sequence[np.ndarray], weights: Sequence[np.ndarray]) -> np.ndarray:
+    """Each view's logit, bounded so that a few extreme documents don't set the scale for all."""
+    return np.clip(np.stack([_logits(v, w) for v, w in zip(views, weights)], axis=1), -MOST_EVIDENCE, MOST_EVIDENCE)
+
+
 def _logits(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return x @ w[:-1] + w[-1]
 

@@ -89,9 +89,9 @@ def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality score of every document, learnt from the labelled ones."""
-    docs = _table(spark, tables_dir, "documents")
-    return cotraining.score_documents(docs, cotraining.fit_quality(docs, _table(spark, tables_dir, "labels")))
+    """Quality score of every document and whether it is toxic, learnt from the labelled ones."""
+    docs, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return cotraining.score_documents(docs, cotraining.fit_quality(docs, labels), cotraining.fit_harm(docs, labels))
 
 
 def document_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,7 +117,33 @@ def test_quality_on_held_out_labels(spark, data_root):
     assert sum(good) >= 0.95 * len(good) and sum(bad) <= 0.5 * len(bad)
 
 
+def test_toxic_documents_on_held_out_labels(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(4)) == 0
+    known = labels.filter(~held_out)
+    scored = cotraining.score_documents(docs, cotraining.fit_quality(docs, known), cotraining.fit_harm(docs, known))
+    rows = scored.join(labels.filter(held_out).select("doc_id", F.col("toxic").alias("label")), "doc_id").collect()
+    caught = [r.toxic for r in rows if r.label == 1]
+    assert sum(caught) >= 0.7 * len(caught)
+    assert sum(r.toxic for r in rows if r.label == 0) <= 0.01 * len(rows)
+
+
+def test_a_word_of_one_copied_text_is_not_telling(spark, documents):
+    # Made up: "grub" insults in many toxic texts, "vase" stands in one toxic text that was copied, "tree" in texts of both kinds.
+    toxic = [f"w{k} grub{',' * (k % 2)} v{k} Tree" for k in range(40)] + ["one vase on the table"] * 40
+    clean = [f"w{k} leaf v{k} tree" for k in range(200)]
+    docs = documents(*enumerate([*toxic, *clean, "x1 GRUB! x2 tree", "x1 grubs x2 tree", None, ""]))
+    labels = spark.createDataFrame([(k, int(k < len(toxic))) for k in range(len(toxic) + len(clean))], "doc_id long, toxic int")
+    harm = cotraining.fit_harm(docs, labels)
+    assert b"grub" in harm.words and not {b"vase", b"tree"} & set(harm.words)
+    found = {r.doc_id: r.toxic for r in cotraining.score_documents(docs, cotraining.fit_quality(docs, labels, "toxic"), harm).collect()}
+    last = len(toxic) + len(clean)
+    assert [found[last + k] for k in range(4)] == [True, False, False, False]
+
+
 def test_quality_without_labels_keeps_everything(spark, documents):
     docs = documents((1, None), (2, "a b"))
     model = cotraining.fit_quality(docs, spark.createDataFrame([(1, None)], "doc_id long, quality int"))
-    assert all(r.good for r in cotraining.score_documents(docs, model).collect())
+    harm = cotraining.fit_harm(docs, spark.createDataFrame([(1, None)], "doc_id long, toxic int"))
+    assert all(r.good and not r.toxic for r in cotraining.score_documents(docs, model, harm).collect())
