@@ -121,3 +121,18 @@ def test_arrival_delay_profile_matches_brute_force(spark, data_root):
             assert v in d
             assert sum(x <= v for x in d) >= math.floor((q - 0.01) * n)
         assert abs(out.beyond_lateness_pct - 100.0 * sum(x > 35_000 for x in d) / n) < 1e-9
+
+
+def test_judging_drops_the_bytes_of_logs_that_are_surely_in_time(spark):
+    """Logs that arrive a second after their event, but one three minutes after it; made up for the test."""
+    data = [("logs", 0, i, dt.datetime.fromtimestamp(MINUTE0 / 1000 + 10 * i, dt.timezone.utc), MINUTE0 + 10_000 * i - (180_000 if i == 30 else 1_000),
+             "auth", f"req-{i}", "INFO", 1.0, b"raw") for i in range(40)]
+    sampled = spark.createDataFrame(data, "topic string, partition int, offset bigint, arrival_ts timestamp, event_time_ms bigint, "
+                                          "service_name string, correlation_id string, level string, latency_ms double, raw binary")
+    light = lateness.to_judge(sampled)
+    assert [r.offset for r in light.filter("raw IS NOT NULL OR correlation_id IS NOT NULL").collect()] == [30]
+    late = lateness.late_events(lateness.with_max_seen_before(light)).collect()
+    assert late == lateness.late_events(lateness.with_max_seen_before(sampled)).collect()
+    assert [(r.offset, r.cid, bytes(r.raw)) for r in late] == [(30, "req-30", b"raw")]
+    # An earlier batch saw an event from far ahead, so every log is late and keeps its bytes.
+    assert lateness.to_judge(sampled, MINUTE0 + 3_600_000).filter("raw IS NULL").isEmpty()
