@@ -12,7 +12,6 @@ from logweave.llm.boosting import BoostedTrees
 from logweave.llm.storage import stored
 
 FEATURES = ["length", "host_length", "depth", "host_parts", "digit_share", "entropy", "parameters", "hyphens", "suffix_share", "suffix_count"]
-FIT_ROWS = 50_000
 FOLDS = 5
 
 
@@ -48,21 +47,28 @@ class UrlModel:
         self.trees, self.suffixes = trees, suffixes
 
     @classmethod
-    def fit(cls, labelled: DataFrame, url: str = "url", label: str = "blocked", rows: int = FIT_ROWS, precision: float = 0.95) -> UrlModel:
-        """Fit on about `rows` URLs of each label, or all if there are fewer, chosen by a hash of the URL; rows without a label are left out."""
+    def fit(cls, labelled: DataFrame, url: str = "url", label: str = "blocked", rows: int | None = None, precision: float = 0.95) -> UrlModel:
+        """Fit on every labelled URL; rows without a label are left out.
+
+        With `rows`, about that many URLs of each label are used, chosen by a
+        hash of the URL and weighted by how many they stand for.
+        """
         known = labelled.select(F.col(url).alias("url"), F.col(label).cast("int").alias("blocked")).filter("blocked IS NOT NULL")
-        counts = {r[0]: r[1] for r in known.groupBy("blocked").count().collect()}
         share = F.lit(1.0)
-        for value, n in counts.items():
-            share = F.when(F.col("blocked") == value, min(1.0, rows / n)).otherwise(share)
-        some = stored(known.filter(boosting.chosen("url", share)).withColumn("weight", 1 / share), "labelled-urls")
+        if rows is not None:
+            for value, n in known.groupBy("blocked").count().collect():
+                share = F.when(F.col("blocked") == value, min(1.0, rows / n)).otherwise(share)
+            known = known.filter(boosting.chosen("url", share))
+        some = stored(known.withColumn("weight", 1 / share), "labelled-urls")
         some = some.withColumn("fold", F.pmod(F.xxhash64("url"), F.lit(FOLDS)))
         folds = some.groupBy(_suffix(url_parts(F.col("url"))[0]).alias("suffix"), "fold").agg(F.sum(F.col("blocked") * F.col("weight")).alias("b"), F.sum("weight").alias("n"))
+        folds = stored(folds, "suffix-folds")
         whole = folds.groupBy("suffix").agg(F.sum("b").alias("all_b"), F.sum("n").alias("all_n"))
-        suffixes = whole.select("suffix", (F.col("all_b") / F.col("all_n")).alias("suffix_share"), F.col("all_n").alias("suffix_count"))
+        suffixes = stored(whole.select("suffix", (F.col("all_b") / F.col("all_n")).alias("suffix_share"), F.col("all_n").alias("suffix_count")), "suffixes")
         # A row learns from the other folds how its suffix is judged: its own label must not be among its features.
         rest = F.col("all_n") - F.col("n")
         others = folds.join(whole, "suffix").filter(rest > 0).select("suffix", "fold", ((F.col("all_b") - F.col("b")) / rest).alias("suffix_share"), rest.alias("suffix_count"))
+        others = stored(others, "other-folds")
         trees = boosting.fit(_with_features(some, others, ["suffix", "fold"]), "blocked", FEATURES, precision, "url", weight="weight")
         return cls(trees, suffixes)
 
@@ -107,8 +113,8 @@ def _with_features(urls: DataFrame, suffixes: DataFrame, on: Sequence[str] = ("s
         (F.length(F.regexp_replace(url, "[^0-9]", "")) / n).alias("digit_share"), entropy.alias("entropy"),
         F.size(F.regexp_extract_all(url, F.lit("[?&]"), F.lit(0))).alias("parameters"),
         (F.length(host) - F.length(F.replace(host, F.lit("-")))).alias("hyphens"))
-    # At most one suffix per labelled row that the model was fitted on, whose number is bounded.
-    return rows.join(F.broadcast(suffixes), list(on), "left").fillna(0.0, ["suffix_share", "suffix_count"])
+    # The suffixes grow with the labelled URLs, so their stored size decides how they are joined.
+    return rows.join(suffixes, list(on), "left").fillna(0.0, ["suffix_share", "suffix_count"])
 
 
 def _information(share: Column) -> Column:
