@@ -5,7 +5,7 @@ sequence is the one merging gives exactly if every adjacent pair of its tokens
 is: merging the two tokens' joined text yields these two again.  Those pair
 checks run on arrays, each distinct pair once, and only words with a failing
 pair are merged step by step.  Words repeat a lot, so a worker keeps what it
-has encoded.
+has encoded, up to a number of pieces of text; beyond it, those met only once go.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 VOCABULARY = "word_bpe_49k.json"
 BATCH_CHARS = 2_000_000
-# Pieces of text kept by a worker before it starts afresh.
-KEPT = 1_000_000
+# Most pieces of text that a worker keeps from one batch to the next.
+KEPT = 400_000
 
 
 def vocabulary_json(folder: str | None = None) -> str:
@@ -129,6 +129,27 @@ class WordCoder:
         self.words: dict[str, tuple[int, ...]] = {name: (i,) for name, i in self.special.items()}
         self.pairs: dict[int, bool] = {}
         self.flat, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.uses = np.zeros(0, np.int64)
+
+    def _forget_rare(self) -> None:
+        """Keep only the pieces used most, at most half of what there is room for, and none used once."""
+        most = np.argsort(-self.uses, kind="stable")[: KEPT // 2]
+        most = most[self.uses[most] > 1]
+        names, ids = list(self.pieces), self._ids(most)
+        lengths, pairs = self.lengths[most], self.pairs
+        self._forget()
+        # Pairs of tokens are few beside the words they occur in, and costly to check.
+        if len(pairs) <= 4 * KEPT:
+            self.pairs = pairs
+        self.pieces.update((names[k], i) for i, k in enumerate(most.tolist()))
+        # Another use within the next period keeps a piece once more.
+        self.flat, self.lengths, self.uses = ids, lengths, np.ones(len(most), np.int64)
+
+    def _ids(self, at: np.ndarray) -> np.ndarray:
+        """The ids of the pieces with these numbers, one after the other."""
+        n = self.lengths[at]
+        starts = (np.cumsum(self.lengths) - self.lengths)[at]
+        return self.flat[np.repeat(starts - (np.cumsum(n) - n), n) + np.arange(n.sum())]
 
     def _words(self, text: str) -> list[str]:
         if text.isascii():
@@ -149,7 +170,7 @@ class WordCoder:
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of every text."""
         if len(self.pieces) > KEPT:
-            self._forget()
+            self._forget_rare()
         number, found, ends = self.pieces.__getitem__, [], [0]
         for text in texts:
             # Control characters 28 to 31 separate pieces for split(), but not words.
@@ -158,11 +179,9 @@ class WordCoder:
         if len(self.pieces) > len(self.lengths):
             self._learn(list(self.pieces)[len(self.lengths) :])
         at = np.array(found, np.int64)
-        n = self.lengths[at]
-        total = np.concatenate([[0], np.cumsum(n)])
-        starts = np.concatenate([[0], np.cumsum(self.lengths)])[at]
-        ids = self.flat[np.repeat(starts - total[:-1], n) + np.arange(total[-1])]
-        return pa.ListArray.from_arrays(pa.array(total[ends], pa.int32()), pa.array(ids, pa.int32()))
+        self.uses += np.bincount(at, minlength=len(self.uses))
+        total = np.concatenate([[0], np.cumsum(self.lengths[at])])
+        return pa.ListArray.from_arrays(pa.array(total[ends], pa.int32()), pa.array(self._ids(at), pa.int32()))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts' tokens joined by single spaces."""
@@ -177,6 +196,7 @@ class WordCoder:
         ids = [[i for w in own for i in self.words[w]] for own in words]
         self.flat = np.concatenate([self.flat, np.array([i for own in ids for i in own], np.int32)])
         self.lengths = np.concatenate([self.lengths, np.array([len(own) for own in ids], np.int64)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(ids), np.int64)])
 
     def _encoded(self, words: list[str]) -> list[list[int]]:
         spelled = [w if w.isascii() and w.isprintable() else w.encode().decode("latin-1").translate(self.letters) for w in words]

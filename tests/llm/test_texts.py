@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logweave.llm import cotraining, personal_data
+from logweave.llm import cotraining, personal_data, word_bpe
 from logweave.llm.decontamination import contamination
 from logweave.llm.licenses import parsed, scan_licenses
 from logweave.llm.token_files import read_token_files, token_index, write_token_files
@@ -95,6 +95,17 @@ def test_tokens_equal_the_library(documents, odd_texts):
         assert (row.ids, row.decoded) == (ids, reference.decode(ids, skip_special_tokens=False))
 
 
+def test_tokenizer_keeps_frequent_pieces_when_full(monkeypatch):
+    monkeypatch.setattr(word_bpe, "KEPT", 50)
+    coder = word_bpe.WordCoder(vocabulary_json())
+    texts = [f"often seen, {' '.join(f'rare{k}x{j}' for j in range(60))} often seen," for k in range(4)]
+    found = [coder.encode([t]).to_pylist() for t in texts]
+    assert found == [word_bpe.WordCoder(vocabulary_json()).encode([t]).to_pylist() for t in texts]
+    assert list(coder.pieces)[:2] == ["often", "seen,"] and len(coder.pieces) == 62
+    coder.encode(["new"])
+    assert list(coder.pieces) == ["often", "seen,", "new"]
+
+
 def test_token_files_round_trip(spark, documents, odd_texts, scratch):
     docs = documents(*[(k * 7 % 11, t) for k, t in enumerate(odd_texts)])
     write_token_files(docs, vocabulary_json(), scratch + "/ids", 2)
