@@ -166,43 +166,46 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _confirmed(sets: DataFrame, percent: int) -> DataFrame:
     """Rows (vertex, component) of the texts in `sets`, from links between whole sets of the same group."""
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES))
-    sizes = sets.groupBy("grp").agg(blocks.alias("blocks"))
-    sized = sets.join(sizes, "grp")
-    direct = _linked_within(sized.filter("blocks = 1").withColumn("task", F.col("grp")).withColumn("rank", F.lit(1)), percent).toDF("vertex", "component")
-    direct = stored(direct, "linked")
-    large = sized.filter("blocks > 1").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    if large.isEmpty():
-        return direct
+    # Large groups are few, so their table goes to every task and the shingle sets stay where they are until they are compared.
+    sizes = stored(sets.groupBy("grp").agg(blocks.alias("blocks")).filter("blocks > 1").coalesce(1), "large-groups")
+    sized = sets.join(F.broadcast(sizes), "grp", "left").fillna(1, ["blocks"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    large = sized.filter("blocks > 1")
     pivots = (large.groupBy("grp", "blocks", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(PIVOTS)).alias("slot"))
               .agg(F.min(F.struct("n", "doc_id", "shingles")).alias("p")))
     def each(blocks: str):
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
 
-    first = large.select("grp", "block", "doc_id", "n", "shingles", F.lit(1).alias("rank")).union(
-        pivots.select("grp", each("blocks").alias("block"), "p.doc_id", "p.n", "p.shingles", F.lit(0)))
-    links = stored(_linked_within(first.withColumn("task", F.xxhash64("grp", "block")), percent), "block-links")
+    first = sized.select("grp", "block", "doc_id", "n", "shingles", F.lit(1).alias("rank"))
+    divided = not sizes.isEmpty()
+    if divided:
+        first = first.union(pivots.select("grp", each("blocks").alias("block"), "p.doc_id", "p.n", "p.shingles", F.lit(0)))
+    links = stored(_linked_within(first.withColumn("task", F.xxhash64("grp", "block")), percent), "links-in-blocks")
+    direct = links.join(F.broadcast(sizes), "grp", "left_anti").select(F.col("a").alias("vertex"), F.col("b").alias("component"))
+    if not divided:
+        return direct
+    links = links.join(F.broadcast(sizes), "grp", "left_semi")
     # Pivots rank first, so a text that is linked to one has it as its label in every block.
     labels = links.groupBy("a").agg(F.min("b").alias("label"))
     labelled = large.join(labels, F.col("doc_id") == F.col("a"), "left").withColumn("label", F.coalesce("label", "doc_id"))
     main = labelled.groupBy("grp", "label").count().groupBy("grp").agg(F.max(F.struct("count", "label")).alias("most"))
-    labelled = labelled.join(main.select("grp", F.col("most.label").alias("main")), "grp")
+    labelled = labelled.join(F.broadcast(main.select("grp", F.col("most.label").alias("main"))), "grp")
     outside = labelled.filter("label != main")
-    guests = outside.join(outside.groupBy("grp").agg(blocks.alias("guest_blocks")), "grp").withColumn(
-        "guest", F.pmod(F.xxhash64("doc_id", F.lit(2)), "guest_blocks"))
+    guest_blocks = stored(outside.groupBy("grp").agg(blocks.alias("guest_blocks")).coalesce(1), "guest-blocks")
+    guests = outside.join(F.broadcast(guest_blocks), "grp").withColumn("guest", F.pmod(F.xxhash64("doc_id", F.lit(2)), "guest_blocks"))
     # Texts left outside the main component meet every block; the others don't meet again.
-    hosts = labelled.join(guests.select("grp", "guest_blocks").distinct(), "grp")
+    hosts = large.join(F.broadcast(guest_blocks), "grp")
     second = hosts.select("grp", "block", each("guest_blocks").alias("guest"), "doc_id", "n", "shingles").union(
         guests.select("grp", each("blocks").alias("block"), "guest", "doc_id", "n", "shingles"))
     second = second.withColumn("task", F.xxhash64("grp", "block", "guest")).withColumn("rank", F.lit(1))
     links = links.union(stored(_linked_within(second, percent), "outside-links"))
-    return direct.union(connected_components(links))
+    return direct.union(connected_components(links.select("a", "b")))
 
 
 def _linked_within(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) from each text to the first text, by rank and doc_id, of its component among those with the same task."""
+    """Links (grp, a, b) from each text to the first text, by rank and doc_id, of its component among those with the same task."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in whole_keys(batches, "task", 2000):
-            ids, out = table["doc_id"].to_numpy(), ([], [])
+            ids, groups, out = table["doc_id"].to_numpy(), table["grp"].to_numpy(), ([], [], [])
             for lo, hi in zip(cuts[:-1], cuts[1:]):
                 if hi - lo < 2:
                     continue
@@ -211,13 +214,14 @@ def _linked_within(sets: DataFrame, percent: int) -> DataFrame:
                 held = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"].slice(lo, hi - lo)]
                 root = local_roots(len(own), *_alike([held[k] for k in order], percent))
                 below = np.flatnonzero(root != np.arange(len(own)))
-                out[0].append(own[order[below]])
-                out[1].append(own[order[root[below]]])
+                out[0].append(groups[lo:hi][below])
+                out[1].append(own[order[below]])
+                out[2].append(own[order[root[below]]])
             if out[0]:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in out], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in out], ["grp", "a", "b"])
 
-    return (sets.select("task", "rank", "doc_id", "shingles").repartition("task").sortWithinPartitions("task")
-            .mapInArrow(compare, "a long, b long"))
+    return (sets.select("task", "grp", "rank", "doc_id", "shingles").repartition("task").sortWithinPartitions("task")
+            .mapInArrow(compare, "grp long, a long, b long"))
 
 
 def _alike(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
