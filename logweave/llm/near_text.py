@@ -5,9 +5,11 @@
 2. Independent trees branch the classes: a node holds the classes that agree on
    every token chosen on the way to it.  Nodes of up to NODE_TEXTS classes are
    compared exhaustively on their tokens.  A larger node is first compared with
-   one of its members, the pivot; Jaccard distance is a metric, so a class close
-   to the pivot can only link to classes that also resemble the pivot, and leaves
-   the node.  The rest branches on, by tokens the node's path selects.
+   its centre, the most frequent token at every place.  The share of differing
+   tokens is a metric, so a class close to the centre can only link to classes
+   that also resemble the centre.  Where many are close, all that resemble the
+   centre become one group, and the close ones leave the node.  The rest
+   branches on, by tokens the node's path selects.
 3. Classes that may be linked, directly or through others, form groups.  Within
    a group the whole shingle sets are compared, so each link is confirmed
    exactly.  A group too large for a task is compared block by block, and after
@@ -34,17 +36,23 @@ from logweave.llm.storage import stored
 
 TOKENS = 128
 TREES = 10
-BRANCHES = 3
+# Two children keep a pair at the threshold together in two trees of three; more would multiply groups of near copies.
+BRANCHES = 2
 NODE_TEXTS = 4000
-# Estimated similarities that count as a possible link, given the error of 128 tokens:
-# between two texts, and around a pivot (see the module's step 2).
+# Share of equal tokens that counts as a possible link between two texts, given the error of 128 tokens.
 MAYBE_LINKED = 0.6
-MAYBE_NEAR_PIVOT = 0.5
-SURELY_NEAR_PIVOT = 0.93
+# The same share with a node's centre: classes from CLOSE on may leave, and what they link to has at least RESEMBLING.
+CLOSE = 0.7
+RESEMBLING = 0.35
+# Least share of close classes among the resembling ones, so that common passages alone make no group.
+CLOSE_SHARE = 0.25
+# About how many classes of a node settle where its centre lies.
+CENTRE_TEXTS = 256
 # Most texts and shingles compared at once in a task, and texts every block is compared with first.
 BLOCK_TEXTS = 2000
 BLOCK_SHINGLES = 4_000_000
 PIVOTS = 16
+HOST = 2
 
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 2**64, (TOKENS, 1), dtype=np.uint64) | np.uint64(1)
 
@@ -103,25 +111,24 @@ def _maybe_linked(classes: DataFrame) -> DataFrame:
         F.xxhash64("tree", "token").alias("node"), "first_id", "tokens"), "tree-nodes")
     found = []
     while True:
-        large = stored(nodes.groupBy("node").count().filter(F.col("count") > NODE_TEXTS).select("node"), "large-nodes")
+        large = stored(nodes.groupBy("node").count().filter(F.col("count") > NODE_TEXTS), "large-nodes")
         small = nodes.join(large, "node", "left_anti").repartition("node").sortWithinPartitions("node")
         found.append(stored(small.mapInArrow(_compared_nodes, "a long, b long"), "candidates"))
         if large.isEmpty():
             return reduce(DataFrame.union, found)
         members = nodes.join(large, "node")
-        pivots = members.groupBy("node").agg(F.min(F.struct(F.xxhash64("node", "first_id"), "first_id", "tokens")).alias("pivot"))
-        beside = stored(members.join(pivots, "node").select(
-            "node", "first_id", "tokens", F.col("pivot.first_id").alias("pivot_id"), F.col("pivot.tokens").alias("pivot_tokens"))
-            .mapInArrow(_beside_pivot, "node long, first_id long, tokens binary, pivot_id long, alike double"), "beside-pivots")
-        # Without a member close to the pivot nothing leaves, and no link to the pivot is needed;
-        # if all resemble the pivot, it connects them, and the node is done.
-        others = F.when(F.col("first_id") != F.col("pivot_id"), F.col("alike"))
-        kinds = beside.groupBy("node").agg((F.min("alike") >= MAYBE_NEAR_PIVOT).alias("done"), F.coalesce(F.max(others) >= SURELY_NEAR_PIVOT, F.lit(False)).alias("left"))
-        beside = beside.join(kinds, "node")
-        found.append(beside.filter((F.col("done") | F.col("left")) & (F.col("alike") >= MAYBE_NEAR_PIVOT)).select("first_id", "pivot_id"))
+        # Any centre gives right groups; a good one lets more classes leave.
+        centres = (members.filter(F.pmod(F.xxhash64("first_id", "node"), F.ceil(F.col("count") / CENTRE_TEXTS)) == 0)
+                   .groupBy("node").agg(F.collect_list("tokens").alias("tokens")).mapInArrow(_centres, "node long, centre binary"))
+        beside = stored(members.join(centres, "node").select("node", "first_id", "tokens", "centre")
+                        .mapInArrow(_beside_centre, "node long, first_id long, tokens binary, alike double"), "beside-centres")
+        close, resembling = F.col("alike") >= CLOSE, F.col("alike") >= RESEMBLING
+        dense = F.count_if(close) > CLOSE_SHARE * F.count_if(resembling)
+        beside = beside.join(beside.groupBy("node").agg(dense.alias("dense"), F.min(F.when(resembling, F.col("first_id"))).alias("first")), "node")
+        found.append(beside.filter(F.col("dense") & resembling).select("first_id", "first"))
         branch = F.explode(F.array(*[F.pmod(F.xxhash64("node", F.lit(k)), F.lit(TOKENS)) for k in range(BRANCHES)]))
         nodes = stored(
-            beside.filter(~F.col("done") & (~F.col("left") | (F.col("alike") < SURELY_NEAR_PIVOT)))
+            beside.filter(~(F.col("dense") & close))
             .select("node", "first_id", "tokens", branch.alias("chosen"))
             .select(F.xxhash64("node", "chosen", F.expr("substring(tokens, int(chosen) + 1, 1)")).alias("node"), "first_id", "tokens")
             .distinct(), "branched-nodes")
@@ -147,12 +154,23 @@ def _compared_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
 
 
-def _beside_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    places = np.arange(TOKENS) * 256
     for batch in batches:
-        own, pivot = (fixed_width(batch[name], np.uint8, TOKENS) for name in ("tokens", "pivot_tokens"))
+        centres = []
+        for members in batch["tokens"]:
+            tokens = fixed_width(members.values, np.uint8, TOKENS)
+            counts = np.bincount((tokens + places).ravel(), minlength=TOKENS * 256).reshape(TOKENS, 256)
+            centres.append(counts.argmax(axis=1).astype(np.uint8).tobytes())
+        yield pa.RecordBatch.from_arrays([batch["node"], pa.array(centres, pa.binary())], ["node", "centre"])
+
+
+def _beside_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        own, centre = (fixed_width(batch[name], np.uint8, TOKENS) for name in ("tokens", "centre"))
         yield pa.RecordBatch.from_arrays(
-            [batch["node"], batch["first_id"], batch["tokens"], batch["pivot_id"], pa.array((own == pivot).mean(axis=1))],
-            ["node", "first_id", "tokens", "pivot_id", "alike"])
+            [batch["node"], batch["first_id"], batch["tokens"], pa.array((own == centre).mean(axis=1))],
+            ["node", "first_id", "tokens", "alike"])
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,16 +211,20 @@ def _confirmed(sets: DataFrame, percent: int) -> DataFrame:
     guest_blocks = stored(outside.groupBy("grp").agg(blocks.alias("guest_blocks")).coalesce(1), "guest-blocks")
     guests = outside.join(F.broadcast(guest_blocks), "grp").withColumn("guest", F.pmod(F.xxhash64("doc_id", F.lit(2)), "guest_blocks"))
     # Texts left outside the main component meet every block; the others don't meet again.
+    # In a task the guests come first and are compared with everything.
     hosts = large.join(F.broadcast(guest_blocks), "grp")
-    second = hosts.select("grp", "block", each("guest_blocks").alias("guest"), "doc_id", "n", "shingles").union(
-        guests.select("grp", each("blocks").alias("block"), "guest", "doc_id", "n", "shingles"))
-    second = second.withColumn("task", F.xxhash64("grp", "block", "guest")).withColumn("rank", F.lit(1))
+    second = hosts.select("grp", "block", each("guest_blocks").alias("guest"), "doc_id", "n", "shingles", F.lit(HOST).alias("rank")).union(
+        guests.select("grp", each("blocks").alias("block"), "guest", "doc_id", "n", "shingles", F.lit(1)))
+    second = second.withColumn("task", F.xxhash64("grp", "block", "guest"))
     links = links.union(stored(_linked_within(second, percent), "outside-links"))
     return direct.union(connected_components(links.select("a", "b")))
 
 
 def _linked_within(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (grp, a, b) from each text to the first text, by rank and doc_id, of its component among those with the same task."""
+    """Links (grp, a, b) from each text to the first text, by rank and doc_id, of its component among those with the same task.
+
+    Texts of rank HOST are not compared with each other.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in whole_keys(batches, "task", 2000):
             ids, groups, out = table["doc_id"].to_numpy(), table["grp"].to_numpy(), ([], [], [])
@@ -210,9 +232,10 @@ def _linked_within(sets: DataFrame, percent: int) -> DataFrame:
                 if hi - lo < 2:
                     continue
                 own = ids[lo:hi]
-                order = np.lexsort((own, table["rank"].to_numpy()[lo:hi]))
+                rank = table["rank"].to_numpy()[lo:hi]
+                order = np.lexsort((own, rank))
                 held = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"].slice(lo, hi - lo)]
-                root = local_roots(len(own), *_alike([held[k] for k in order], percent))
+                root = local_roots(len(own), *_alike([held[k] for k in order], percent, int((rank < HOST).sum())))
                 below = np.flatnonzero(root != np.arange(len(own)))
                 out[0].append(groups[lo:hi][below])
                 out[1].append(own[order[below]])
@@ -224,8 +247,8 @@ def _linked_within(sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(compare, "grp long, a long, b long"))
 
 
-def _alike(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of sets whose overlap is at least `percent` of their union, by exact counts."""
+def _alike(sets: list[np.ndarray], percent: int, compared: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of one of the first `compared` sets and a later set whose overlap is at least `percent` of their union, by exact counts."""
     n = np.array([len(s) for s in sets])
     values = np.concatenate(sets)
     owner = np.repeat(np.arange(len(sets)), n)
@@ -235,12 +258,18 @@ def _alike(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray
     column = np.cumsum(new) - 1
     shared = np.bincount(column)[column] > 1
     owner, column = owner[shared], np.cumsum(new & shared)[shared] - 1
-    common = np.zeros((len(sets), len(sets)))
-    width = 4096
+    # Counts up to 2**24 are exact.
+    common = np.zeros((compared, len(sets)), np.float32)
+    width = min(4096, column[-1] + 1) if len(column) else 1
     for k, cut in enumerate(np.searchsorted(column, np.arange(0, column[-1] + 1 if len(column) else 0, width))):
         end = np.searchsorted(column, (k + 1) * width)
         part = np.zeros((len(sets), width), np.float32)
         part[owner[cut:end], column[cut:end] - k * width] = 1
-        common += part @ part.T
-    a, b = np.nonzero(np.triu(100 * common >= percent * (n[:, None] + n - common), 1))
-    return a, b
+        common += part[:compared] @ part.T
+    left, right = [], []
+    for lo in range(0, compared, 256):
+        shares = common[lo : lo + 256, lo:].astype(np.float64)
+        a, b = np.nonzero(np.triu((100 + percent) * shares >= percent * (n[lo : min(lo + 256, compared), None] + n[lo:]), 1))
+        left.append(a + lo)
+        right.append(b + lo)
+    return (np.concatenate(left), np.concatenate(right)) if left else (np.zeros(0, int), np.zeros(0, int))

@@ -64,6 +64,34 @@ def test_large_nodes_branch_without_losing_links(documents, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_duplicates(documents(*rows)).collect()} == expected
 
 
+def test_groups_of_near_copies_do_not_multiply(documents, monkeypatch):
+    """Edited copies of one made-up text, more than a node may hold, on both sides of the threshold."""
+    rng = random.Random(5)
+    base = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(120)]
+    rows = []
+    for k in range(600):
+        text = list(base)
+        for place in rng.sample(range(120), k % 7):
+            text[place] = f"{k}x{place}"
+        rows.append((k, " ".join(text)))
+    sets = {k: shingles(t) for k, t in rows}
+    linked = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    branched = []
+
+    def stored(df, name):
+        out = near_text_stored(df, name)
+        if name == "branched-nodes":
+            branched.append(out.count())
+        return out
+
+    near_text_stored = near_text.stored
+    monkeypatch.setattr(near_text, "stored", stored)
+    monkeypatch.setattr(near_text, "NODE_TEXTS", 50)
+    monkeypatch.setattr(near_text, "BLOCK_TEXTS", 100)
+    assert {r.doc_id: r.component_id for r in near_duplicates(documents(*rows)).collect()} == smallest_reachable(sets, linked)
+    assert branched and max(branched) < 2 * near_text.TREES * len(rows)
+
+
 def test_no_texts(documents):
     assert near_duplicates(documents()).collect() == []
 
