@@ -106,6 +106,17 @@ def test_tokenizer_keeps_frequent_pieces_when_full(monkeypatch):
     assert list(coder.pieces) == ["often", "seen,", "new"]
 
 
+def test_words_of_forgotten_pieces_are_not_merged_again(monkeypatch):
+    monkeypatch.setattr(word_bpe, "KEPT", 50)
+    coder = word_bpe.WordCoder(vocabulary_json(), speculate=False)
+    merged, encoded = [], coder._encoded
+    monkeypatch.setattr(coder, "_encoded", lambda words: merged.extend(words) or encoded(words))
+    text = " ".join(f"{word}{mark}{end}" for word in ("alder", "birch", "cedar", "maple") for mark in ".,;:" for end in ("oak", "elm", "fir", "yew"))
+    first, second = coder.encode([text]), coder.encode([text])
+    assert first == second == word_bpe.WordCoder(vocabulary_json()).encode([text])
+    assert sorted(merged) == sorted({*".,;:", "alder", "birch", "cedar", "maple", "oak", "elm", "fir", "yew"})
+
+
 def test_token_files_round_trip(spark, documents, odd_texts, scratch):
     docs = documents(*[(k * 7 % 11, t) for k, t in enumerate(odd_texts)])
     write_token_files(docs, vocabulary_json(), scratch + "/ids", 2)
