@@ -15,8 +15,9 @@ import json
 import os
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, groupby, islice
+from itertools import chain, count, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -81,15 +82,12 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in plain else next(rest)) for b in range(256)]
 
 
-class _Known(dict):
-    """Numbers texts in the order they are first asked for, and holds the ids of each."""
+class _Known(defaultdict):
+    """Numbers texts in the order they are first asked for, after the given ones, and holds the ids of each."""
 
-    def __init__(self):
-        self.flat, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64)
-
-    def __missing__(self, text: str) -> int:
-        self[text] = n = len(self)
-        return n
+    def __init__(self, texts: list[str], flat: np.ndarray, lengths: np.ndarray):
+        super().__init__(count(len(texts)).__next__, zip(texts, range(len(texts))))
+        self.flat, self.lengths = flat, lengths
 
     def without_ids(self) -> list[str]:
         return list(islice(reversed(self), len(self) - len(self.lengths)))[::-1]
@@ -149,24 +147,20 @@ class WordCoder:
         self.normalize = Tokenizer.from_str(vocabulary).normalizer.normalize_str
         self.split_words = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
-        self.pieces, self.uses = _Known(), np.zeros(0, np.int64)
+        self.pieces, self.uses = _Known([], np.zeros(0, np.int32), np.zeros(0, np.int64)), np.zeros(0, np.int64)
         self.pairs: dict[int, bool] = {}
         self._forget_words()
 
     def _forget_words(self) -> None:
         """Keep only the special tokens, and the line break that ends a piece and has no ids."""
-        self.words = _Known()
-        self.words.update((name, i) for i, name in enumerate(["\n", *self.special]))
-        self.words.add_ids(np.array(list(self.special.values()), np.int32), np.array([0] + [1] * len(self.special)))
+        self.words = _Known(["\n", *self.special], np.array(list(self.special.values()), np.int32), np.array([0] + [1] * len(self.special)))
 
     def _forget_rare(self) -> None:
         """Keep only the pieces used most, at most half of what there is room for, and none used once."""
         most = np.argsort(-self.uses, kind="stable")[: KEPT // 2]
         most = most[self.uses[most] > 1]
-        names, old = list(self.pieces), self.pieces
-        self.pieces = _Known()
-        self.pieces.update((names[k], i) for i, k in enumerate(most.tolist()))
-        self.pieces.add_ids(old.ids(most), old.lengths[most])
+        names = list(self.pieces)
+        self.pieces = _Known([names[k] for k in most.tolist()], self.pieces.ids(most), self.pieces.lengths[most])
         # Another use within the next period keeps a piece once more.
         self.uses = np.ones(len(most), np.int64)
         # Pairs of tokens are few beside the words they occur in, and costly to check.
